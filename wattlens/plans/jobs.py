@@ -11,8 +11,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattlens.operators import consumption
-from wattlens.plans.sql_helpers import READINGS_CTE, exact_round, hour_label
+from pyspark.sql import functions as F
+
+from wattlens.functions.labels import fixed, shortest
+from wattlens.operators import comparison, consumption, periods
+from wattlens.plans.sql_helpers import (
+    DEFAULT_PERIODS_CTE,
+    READINGS_CTE,
+    exact_round,
+    hour_label,
+    iso,
+    paired_totals_select,
+)
 from wattlens.sources import readings as rd
 from wattlens.sources import storage
 from wattlens.sources.tables import read_raw_readings, table_path
@@ -179,3 +189,273 @@ def date_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def date_coverage_by_meter(spark: SparkSession, tables_dir: str) -> DataFrame:
     return consumption.date_coverage(checked(spark, tables_dir), METER, with_days=True)
+
+
+# --- comparisons -------------------------------------------------------------
+
+# The fixed comparison of all readings: first half of 2024 against the second.
+FIRST_HALF = ("2024-01-01", "2024-06-30")
+SECOND_HALF = ("2024-07-01", "2024-12-31")
+
+
+def rollup(spark: SparkSession, tables_dir: str, by=METER) -> DataFrame:
+    return consumption.hourly_rollup(readings(spark, tables_dir), by)
+
+
+def _default_periods(meter_rollup: DataFrame) -> DataFrame:
+    return periods.split_coverage(comparison.coverage_of(meter_rollup, METER), METER)
+
+
+def _fixed_periods(spark: SparkSession) -> DataFrame:
+    return periods.fixed_periods(spark, *FIRST_HALF, *SECOND_HALF)
+
+
+DEFAULT_PERIODS_BY_METER_SQL = f"""
+WITH {READINGS_CTE.strip()}, {DEFAULT_PERIODS_CTE.strip()}
+SELECT meter_id, period, start_date, end_date FROM periods
+"""
+
+
+def default_periods_by_meter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each meter's coverage split into two halves for the default comparison."""
+    coverage = consumption.date_coverage(checked(spark, tables_dir), METER)
+    return periods.split_coverage(coverage, METER).select(
+        "meter_id", F.col("period").cast("int"), "start_date", "end_date"
+    )
+
+
+_FIXED_PERIODS_CTE = f"""
+p AS (SELECT * FROM (VALUES (1, DATE '{FIRST_HALF[0]}', DATE '{FIRST_HALF[1]}'),
+                            (2, DATE '{SECOND_HALF[0]}', DATE '{SECOND_HALF[1]}')) t(period, start_date, end_date))"""
+
+COMPARE_TOTALS_SQL = f"""
+WITH {READINGS_CTE.strip()}, {_FIXED_PERIODS_CTE.strip()},
+st AS (
+  SELECT p.period, {iso("p.start_date")} || ' to ' || {iso("p.end_date")} AS label,
+    coalesce(sum(r.kwh), 0) AS total, count(DISTINCT r.reading_date) AS days
+  FROM p LEFT JOIN readings r ON r.reading_date BETWEEN p.start_date AND p.end_date
+  GROUP BY p.period, p.start_date, p.end_date
+)
+{paired_totals_select("", "st")}
+"""
+
+
+def compare_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All readings, first half of 2024 against the second: totals, days, change, trend."""
+    return comparison.compare_totals(rollup(spark, tables_dir, ()), _fixed_periods(spark))
+
+
+COMPARE_TOTALS_BY_METER_SQL = f"""
+WITH {READINGS_CTE.strip()}, {DEFAULT_PERIODS_CTE.strip()},
+st AS (
+  SELECT p.meter_id, p.period, {iso("p.start_date")} || ' to ' || {iso("p.end_date")} AS label,
+    coalesce(sum(r.kwh), 0) AS total, count(DISTINCT r.reading_date) AS days
+  FROM periods p LEFT JOIN readings r
+    ON r.meter_id = p.meter_id AND r.reading_date BETWEEN p.start_date AND p.end_date
+  GROUP BY p.meter_id, p.period, p.start_date, p.end_date
+)
+{paired_totals_select("meter_id", "st")}
+"""
+
+
+def compare_totals_by_meter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each meter's two default halves compared: totals, days, averages, change, trend."""
+    meter_rollup = rollup(spark, tables_dir)
+    return comparison.compare_totals(meter_rollup, _default_periods(meter_rollup), METER)
+
+
+def _by_day_sql(keys: str, periods_cte: str, join_on: str) -> str:
+    key_cols = f"{keys}, " if keys else ""
+    part = f"PARTITION BY {keys}, period" if keys else "PARTITION BY period"
+    return f"""
+WITH {READINGS_CTE.strip()}, {periods_cte.strip()},
+d AS (
+  SELECT {("p." + keys + ", ") if keys else ""} p.period, r.reading_date, coalesce(sum(r.kwh), 0) AS total
+  FROM {"periods" if keys else "p"} p JOIN readings r ON {join_on} r.reading_date BETWEEN p.start_date AND p.end_date
+  GROUP BY {("p." + keys + ", ") if keys else ""} p.period, r.reading_date
+),
+i AS (SELECT *, row_number() OVER ({part} ORDER BY reading_date) AS day_index FROM d)
+SELECT {key_cols} CAST(day_index AS INTEGER) AS day_index, 'Day ' || day_index AS day_label,
+  coalesce(round_even(max(CASE WHEN period = 1 THEN total END), 3)::DOUBLE, 0.0) AS p1_kwh,
+  coalesce(round_even(max(CASE WHEN period = 2 THEN total END), 3)::DOUBLE, 0.0) AS p2_kwh
+FROM i GROUP BY {key_cols} day_index
+"""
+
+
+COMPARE_BY_DAY_SQL = _by_day_sql("", _FIXED_PERIODS_CTE, "")
+COMPARE_BY_DAY_BY_METER_SQL = _by_day_sql("meter_id", DEFAULT_PERIODS_CTE, "r.meter_id = p.meter_id AND")
+
+
+def compare_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All readings, both halves of 2024 aligned by position among dates with data."""
+    return comparison.compare_by_day(rollup(spark, tables_dir, ()), _fixed_periods(spark))
+
+
+def compare_by_day_by_meter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each meter's default halves aligned day by day, by position among dates with data."""
+    meter_rollup = rollup(spark, tables_dir)
+    return comparison.compare_by_day(meter_rollup, _default_periods(meter_rollup), METER)
+
+
+def _by_hour_sql(keys: str, periods_cte: str, join_on: str) -> str:
+    key_cols = f"{keys}, " if keys else ""
+    grid_from = "(SELECT DISTINCT meter_id FROM periods) k, range(24) h(hour)" if keys else "range(24) h(hour)"
+    return f"""
+WITH {READINGS_CTE.strip()}, {periods_cte.strip()},
+m AS (
+  SELECT {("p." + keys + ", ") if keys else ""} p.period, r.hour, sum(r.kwh) AS s, count(r.kwh) AS v
+  FROM {"periods" if keys else "p"} p JOIN readings r ON {join_on} r.reading_date BETWEEN p.start_date AND p.end_date
+  GROUP BY {("p." + keys + ", ") if keys else ""} p.period, r.hour
+),
+g AS (SELECT {key_cols} CAST(hour AS INTEGER) AS hour FROM {grid_from})
+SELECT {("g." + keys + ", ") if keys else ""} g.hour, {hour_label("g.hour")} AS hour_label,
+  coalesce({exact_round("m1.s", "m1.v", 3)}, 0.0) AS p1_kwh,
+  coalesce({exact_round("m2.s", "m2.v", 3)}, 0.0) AS p2_kwh
+FROM g
+LEFT JOIN m m1 ON m1.period = 1 AND m1.hour = g.hour {("AND m1." + keys + " = g." + keys) if keys else ""}
+LEFT JOIN m m2 ON m2.period = 2 AND m2.hour = g.hour {("AND m2." + keys + " = g." + keys) if keys else ""}
+"""
+
+
+COMPARE_BY_HOUR_SQL = _by_hour_sql("", _FIXED_PERIODS_CTE, "")
+COMPARE_BY_HOUR_BY_METER_SQL = _by_hour_sql("meter_id", DEFAULT_PERIODS_CTE, "r.meter_id = p.meter_id AND")
+
+
+def compare_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All readings, mean reading per hour of day in each half of 2024, 24 rows."""
+    return comparison.compare_by_hour(rollup(spark, tables_dir, ()), _fixed_periods(spark))
+
+
+def compare_by_hour_by_meter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each meter's mean reading per hour of day in its two default halves, 24 rows each."""
+    meter_rollup = rollup(spark, tables_dir)
+    return comparison.compare_by_hour(meter_rollup, _default_periods(meter_rollup), METER)
+
+
+def comparison_document_by_meter(spark: SparkSession, tables_dir: str, mode: str = "hours") -> DataFrame:
+    """Each meter's whole comparison answer as one nested record.
+
+    ``period1`` and ``period2`` summarise the halves, ``difference`` holds the change
+    and ``series`` the chart points: by hour of day by default, by day with ``days``.
+    """
+    meter_rollup = rollup(spark, tables_dir)
+    default = _default_periods(meter_rollup)
+    totals = comparison.compare_totals(meter_rollup, default, METER)
+    if mode == "days":
+        series = comparison.compare_by_day(meter_rollup, default, METER)
+        order, label = "day_index", "day_label"
+    else:
+        series = comparison.compare_by_hour(meter_rollup, default, METER)
+        order, label = "hour", "hour_label"
+    points = series.groupBy("meter_id").agg(
+        F.sort_array(
+            F.collect_list(F.struct(F.col(order).alias("o"), F.col(label).alias("label"), "p1_kwh", "p2_kwh"))
+        ).alias("points")
+    )
+    nested = totals.join(points, "meter_id", "left")
+
+    def period(n: int):
+        return F.struct(
+            F.col(f"p{n}_label").alias("label"),
+            F.col(f"p{n}_total_kwh").alias("total_kwh"),
+            F.col(f"p{n}_daily_avg_kwh").alias("daily_avg_kwh"),
+            F.col(f"p{n}_days").alias("days"),
+        )
+
+    return nested.select(
+        "meter_id",
+        period(1).alias("period1"),
+        period(2).alias("period2"),
+        F.struct(
+            F.col("delta_kwh").alias("total_kwh"), F.col("delta_pct").alias("pct"), F.col("trend").alias("trend")
+        ).alias("difference"),
+        F.transform(
+            F.coalesce(F.col("points"), F.array()),
+            lambda p: F.struct(p["label"].alias("label"), p["p1_kwh"].alias("p1_kwh"), p["p2_kwh"].alias("p2_kwh")),
+        ).alias("series"),
+    )
+
+
+def compare_text_by_meter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each meter's comparison change as display text: delta, percentage and caption."""
+    totals = compare_totals_by_meter(spark, tables_dir)
+    sign = F.when(F.col("trend") == "up", F.lit("+")).otherwise(F.lit(""))
+    caption = (
+        F.when(F.col("trend") == "up", "increased").when(F.col("trend") == "down", "decreased").otherwise("unchanged")
+    )
+    return totals.select(
+        "meter_id",
+        fixed(F.col("p1_total_kwh"), 2).alias("total1_text"),
+        fixed(F.col("p2_total_kwh"), 2).alias("total2_text"),
+        F.concat(sign, fixed(F.col("delta_kwh"), 2), F.lit(" kWh")).alias("delta_text"),
+        F.concat(F.lit("("), sign, shortest(F.col("delta_pct")), F.lit("%)")).alias("pct_text"),
+        caption.alias("caption"),
+    )
+
+
+MONTH_OVER_MONTH_BY_METER_SQL = f"""
+WITH {READINGS_CTE.strip()},
+months AS (SELECT CAST(m AS DATE) AS month FROM range(DATE '2024-02-01', DATE '2025-01-01', INTERVAL 1 MONTH) t(m)),
+d AS (SELECT meter_id, reading_date, coalesce(sum(kwh), 0) AS total FROM readings GROUP BY meter_id, reading_date),
+st AS (
+  SELECT d.meter_id, months.month, x.period,
+    CASE WHEN x.period = 1 THEN {iso("months.month - INTERVAL 1 MONTH")} || ' to ' || {iso("months.month - INTERVAL 1 DAY")}
+         ELSE {iso("months.month")} || ' to ' || {iso("last_day(months.month)")} END AS label,
+    sum(d.total) AS total, count(*) AS days
+  FROM months, (VALUES (1), (2)) x(period), d
+  WHERE d.reading_date BETWEEN (CASE WHEN x.period = 1 THEN months.month - INTERVAL 1 MONTH ELSE months.month END)
+                           AND (CASE WHEN x.period = 1 THEN months.month - INTERVAL 1 DAY ELSE last_day(months.month) END)
+  GROUP BY d.meter_id, months.month, x.period
+),
+full_st AS (
+  SELECT k.meter_id, k.month, x.period,
+    CASE WHEN x.period = 1 THEN {iso("k.month - INTERVAL 1 MONTH")} || ' to ' || {iso("k.month - INTERVAL 1 DAY")}
+         ELSE {iso("k.month")} || ' to ' || {iso("last_day(k.month)")} END AS label,
+    coalesce(st.total, 0) AS total, coalesce(st.days, 0) AS days
+  FROM (SELECT DISTINCT meter_id, month FROM st) k CROSS JOIN (VALUES (1), (2)) x(period)
+  LEFT JOIN st ON st.meter_id = k.meter_id AND st.month = k.month AND st.period = x.period
+)
+SELECT meter_id, month, * EXCLUDE (meter_id, month) FROM ({paired_totals_select("meter_id, month", "full_st")})
+"""
+
+
+def month_over_month_by_meter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each meter's months of 2024 from February, each against the month before."""
+    return comparison.month_over_month(rollup(spark, tables_dir), "2024-02-01", "2024-12-01", METER)
+
+
+FLEET_DEFAULT_SPLIT_COMPARE_SQL = f"""
+WITH {READINGS_CTE.strip()},
+cov AS (SELECT min(reading_date) AS lo, max(reading_date) AS hi FROM readings),
+p AS (
+  SELECT 1 AS period, lo AS start_date, lo + CAST(floor((hi - lo) / 2) AS INTEGER) AS end_date FROM cov WHERE hi > lo
+  UNION ALL
+  SELECT 2, lo + CAST(floor((hi - lo) / 2) AS INTEGER) + 1, hi FROM cov WHERE hi > lo
+),
+st AS (
+  SELECT p.period, {iso("p.start_date")} || ' to ' || {iso("p.end_date")} AS label,
+    coalesce(sum(r.kwh), 0) AS total, count(DISTINCT r.reading_date) AS days
+  FROM p LEFT JOIN readings r ON r.reading_date BETWEEN p.start_date AND p.end_date
+  GROUP BY p.period, p.start_date, p.end_date
+),
+b AS (SELECT max(CASE WHEN period = 1 THEN start_date END) AS p1_start, max(CASE WHEN period = 1 THEN end_date END) AS p1_end,
+             max(CASE WHEN period = 2 THEN start_date END) AS p2_start, max(CASE WHEN period = 2 THEN end_date END) AS p2_end
+      FROM p)
+SELECT b.*, c.* FROM b, ({paired_totals_select("", "st")}) c WHERE b.p1_start IS NOT NULL
+"""
+
+
+def fleet_default_split_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole fleet's coverage split in two halves and compared, as the default view does."""
+    fleet_rollup, scope = periods.scoped(rollup(spark, tables_dir, ()), ())
+    split = periods.split_coverage(comparison.coverage_of(fleet_rollup, scope), scope)
+    compared = comparison.pair_periods(comparison.period_totals(fleet_rollup, split, scope), scope)
+    bounds = split.groupBy(periods.SCOPE).agg(
+        F.max(F.when(F.col("period") == 1, F.col("start_date"))).alias("p1_start"),
+        F.max(F.when(F.col("period") == 1, F.col("end_date"))).alias("p1_end"),
+        F.max(F.when(F.col("period") == 2, F.col("start_date"))).alias("p2_start"),
+        F.max(F.when(F.col("period") == 2, F.col("end_date"))).alias("p2_end"),
+    )
+    return bounds.join(compared, periods.SCOPE).select(
+        "p1_start", "p1_end", "p2_start", "p2_end", *comparison.TOTALS_COLUMNS
+    )

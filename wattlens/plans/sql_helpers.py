@@ -51,3 +51,41 @@ def exact_round_decimal(value: str, places: int) -> str:
 
 def hour_label(hour: str) -> str:
     return f"lpad(({hour})::VARCHAR, 2, '0') || ':00'"
+
+
+def iso(date: str) -> str:
+    return f"strftime({date}, '%Y-%m-%d')"
+
+
+def paired_totals_select(keys: str, stats: str) -> str:
+    """SELECT of a comparison row per key from ``stats(keys, period, label, total, days)``."""
+    key_cols = f"{keys}, " if keys else ""
+    group = f"GROUP BY {keys}" if keys else ""
+    t1 = "round_even(t1, 2)"
+    t2 = "round_even(t2, 2)"
+    change = f"round_even({t2} - {t1}, 2)"
+    pct = f"CASE WHEN {t1} > 0 THEN {exact_round(f'({change}) * 10000', f'({t1}) * 100', 1, scale=0)} ELSE 0.0 END"
+    return f"""
+SELECT {key_cols}
+  l1 AS p1_label, {t1}::DOUBLE AS p1_total_kwh, coalesce({exact_round("t1", "d1", 2)}, 0.0) AS p1_daily_avg_kwh, d1 AS p1_days,
+  l2 AS p2_label, {t2}::DOUBLE AS p2_total_kwh, coalesce({exact_round("t2", "d2", 2)}, 0.0) AS p2_daily_avg_kwh, d2 AS p2_days,
+  ({change})::DOUBLE AS delta_kwh, {pct} AS delta_pct,
+  CASE WHEN {change} > 0 THEN 'up' WHEN {change} < 0 THEN 'down' ELSE 'flat' END AS trend
+FROM (
+  SELECT {key_cols}
+    max(CASE WHEN period = 1 THEN label END) AS l1, max(CASE WHEN period = 1 THEN total END) AS t1,
+    max(CASE WHEN period = 1 THEN days END) AS d1,
+    max(CASE WHEN period = 2 THEN label END) AS l2, max(CASE WHEN period = 2 THEN total END) AS t2,
+    max(CASE WHEN period = 2 THEN days END) AS d2
+  FROM {stats} {group}
+)"""
+
+
+# Two periods per meter: first date to the midpoint, and the day after it to the last date.
+DEFAULT_PERIODS_CTE = """
+cov AS (SELECT meter_id, min(reading_date) AS lo, max(reading_date) AS hi FROM readings GROUP BY meter_id),
+periods AS (
+  SELECT meter_id, 1 AS period, lo AS start_date, (lo + CAST(floor((hi - lo) / 2) AS INTEGER)) AS end_date FROM cov WHERE hi > lo
+  UNION ALL
+  SELECT meter_id, 2 AS period, (lo + CAST(floor((hi - lo) / 2) AS INTEGER) + 1) AS start_date, hi AS end_date FROM cov WHERE hi > lo
+)"""
