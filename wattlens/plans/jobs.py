@@ -9,12 +9,14 @@ and return what they wrote, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 
 from pyspark.sql import functions as F
 
-from wattlens.functions.labels import fixed, shortest
+from wattlens.functions.labels import fixed, minute_stamp, shortest
+from wattlens.functions.numeric import with_intensity
 from wattlens.operators import comparison, consumption, periods
+from wattlens.plans import requests
 from wattlens.plans.sql_helpers import (
     DEFAULT_PERIODS_CTE,
     READINGS_CTE,
@@ -25,7 +27,7 @@ from wattlens.plans.sql_helpers import (
 )
 from wattlens.sources import readings as rd
 from wattlens.sources import storage
-from wattlens.sources.tables import read_raw_readings, table_path
+from wattlens.sources.tables import read_raw_readings, read_table, table_path
 
 METER = ("meter_id",)
 
@@ -459,3 +461,134 @@ def fleet_default_split_compare(spark: SparkSession, tables_dir: str) -> DataFra
     return bounds.join(compared, periods.SCOPE).select(
         "p1_start", "p1_end", "p2_start", "p2_end", *comparison.TOTALS_COLUMNS
     )
+
+
+# --- dashboard view requests -------------------------------------------------
+
+
+def validate_view_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every logged view request, classified as servable or refused, with its range."""
+    return requests.validate_view_requests(read_table(spark, tables_dir, "view_requests"))
+
+
+def serve_summary_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline figures answering every valid summary request."""
+    return requests.serve_summary_requests(validate_view_requests(spark, tables_dir), rollup(spark, tables_dir))
+
+
+def serve_hourly_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hour-of-day means answering every valid hourly-profile request."""
+    return requests.serve_hourly_requests(validate_view_requests(spark, tables_dir), rollup(spark, tables_dir))
+
+
+def serve_daily_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily totals answering every valid daily-totals and range request."""
+    return requests.serve_daily_requests(validate_view_requests(spark, tables_dir), rollup(spark, tables_dir))
+
+
+def serve_coverage_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last reading dates answering every valid coverage request."""
+    return requests.serve_coverage_requests(validate_view_requests(spark, tables_dir), checked(spark, tables_dir))
+
+
+# --- comparison requests -----------------------------------------------------
+
+
+def validate_comparison_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every logged comparison request, classified, with both periods and the series mode."""
+    return requests.validate_comparison_requests(read_table(spark, tables_dir, "comparison_requests"))
+
+
+def serve_comparison_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both period summaries, change and trend for every valid comparison request."""
+    raw = read_table(spark, tables_dir, "comparison_requests")
+    return requests.serve_comparison_requests(
+        requests.validate_comparison_requests(raw), raw, rollup(spark, tables_dir)
+    )
+
+
+def serve_comparison_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chart series of every valid comparison request, by hour or by day position."""
+    raw = read_table(spark, tables_dir, "comparison_requests")
+    return requests.serve_comparison_series(requests.validate_comparison_requests(raw), raw, rollup(spark, tables_dir))
+
+
+# --- report requests ---------------------------------------------------------
+
+
+def _validated_reports(spark: SparkSession, tables_dir: str, meter_rollup: DataFrame):
+    raw = read_table(spark, tables_dir, "report_requests")
+    return raw, requests.validate_report_requests(raw, meter_rollup)
+
+
+def validate_report_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every logged report request with its status, resolved range and title."""
+    return _validated_reports(spark, tables_dir, rollup(spark, tables_dir))[1]
+
+
+def report_summary_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summary block of every valid report."""
+    meter_rollup = rollup(spark, tables_dir)
+    raw, validated = _validated_reports(spark, tables_dir, meter_rollup)
+    return requests.report_summary(validated, raw, meter_rollup)
+
+
+def report_daily_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily consumption series of every valid report."""
+    meter_rollup = rollup(spark, tables_dir)
+    return requests.report_daily(_validated_reports(spark, tables_dir, meter_rollup)[1], meter_rollup)
+
+
+def report_hourly_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly table of every valid report, with bar length and intensity colour."""
+    meter_rollup = rollup(spark, tables_dir)
+    return requests.report_hourly(_validated_reports(spark, tables_dir, meter_rollup)[1], meter_rollup)
+
+
+def report_top_days_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten highest-consumption days of every valid report, with bar length and colour."""
+    meter_rollup = rollup(spark, tables_dir)
+    return requests.report_top_days(_validated_reports(spark, tables_dir, meter_rollup)[1], meter_rollup)
+
+
+def report_text_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Printed summary lines of every valid report, as fixed-decimal text with units."""
+    meter_rollup = rollup(spark, tables_dir)
+    raw, validated = _validated_reports(spark, tables_dir, meter_rollup)
+    summary_rows = requests.report_summary(validated, raw, meter_rollup)
+    typed = raw.select("request_id", "start_date", "end_date")
+    joined = summary_rows.join(typed, summary_rows["report_id"] == typed["request_id"])
+    return joined.select(
+        "report_id",
+        F.concat(fixed(F.col("total_kwh"), 2), F.lit(" kWh")).alias("total_text"),
+        F.concat(fixed(F.col("daily_avg_kwh"), 2), F.lit(" kWh/day")).alias("daily_avg_text"),
+        F.concat(F.col("peak_hour"), F.lit(" ("), fixed(F.col("peak_hour_kwh"), 3), F.lit(" kWh)")).alias("peak_text"),
+        F.concat(F.col("days").cast("string"), F.lit(" days")).alias("days_text"),
+        F.concat(F.col("readings").cast("string"), F.lit(" readings")).alias("readings_text"),
+        F.concat(
+            F.lit("Period: "),
+            F.col("start_date"),
+            F.lit(" to "),
+            F.col("end_date"),
+            F.lit(" | Generated: "),
+            minute_stamp(F.col("generated_at")),
+        ).alias("header_text"),
+    )
+
+
+def top_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten dates with the highest total energy over all meters, with bar and colour."""
+    daily, scope = periods.scoped(consumption.daily_totals(readings(spark, tables_dir)), ())
+    return requests.top_days(daily, scope).drop(periods.SCOPE)
+
+
+def top_days_by_meter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each meter's ten highest-consumption dates over its history, with bar and colour."""
+    return requests.top_days(consumption.daily_totals(readings(spark, tables_dir), METER), list(METER))
+
+
+def hourly_intensity_by_meter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each meter's mean reading per hour of day, with relative bar length and colour."""
+    profile = consumption.hourly_profile(readings(spark, tables_dir), METER)
+    peak = F.max("avg_kwh").over(Window.partitionBy("meter_id"))
+    return with_intensity(profile, "avg_kwh", peak)
