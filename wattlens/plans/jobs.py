@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wattlens.functions.labels import fixed, minute_stamp, shortest
 from wattlens.functions.numeric import with_intensity
-from wattlens.operators import comparison, consumption, periods
+from wattlens.operators import comparison, consumption, fleet, periods, quality
 from wattlens.plans import requests
 from wattlens.plans.sql_helpers import (
     DEFAULT_PERIODS_CTE,
@@ -26,7 +26,7 @@ from wattlens.plans.sql_helpers import (
     paired_totals_select,
 )
 from wattlens.sources import readings as rd
-from wattlens.sources import storage
+from wattlens.sources import sinks, storage
 from wattlens.sources.tables import read_raw_readings, read_table, table_path
 
 METER = ("meter_id",)
@@ -592,3 +592,112 @@ def hourly_intensity_by_meter(spark: SparkSession, tables_dir: str) -> DataFrame
     profile = consumption.hourly_profile(readings(spark, tables_dir), METER)
     peak = F.max("avg_kwh").over(Window.partitionBy("meter_id"))
     return with_intensity(profile, "avg_kwh", peak)
+
+
+# --- fleet -------------------------------------------------------------------
+
+
+def meters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "meters")
+
+
+def site_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline figures per site, pooling the readings of all its meters."""
+    return fleet.site_summary(rollup(spark, tables_dir), meters(spark, tables_dir))
+
+
+def site_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total energy per site and date across its meters."""
+    return fleet.site_daily_totals(rollup(spark, tables_dir), meters(spark, tables_dir))
+
+
+def peak_hour_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Meters counted by the hour of day in which their mean reading peaks."""
+    return fleet.peak_hour_histogram(summary_by_meter(spark, tables_dir))
+
+
+def meter_ranking_by_daily_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 meters with the highest average daily consumption over their history."""
+    return fleet.meter_ranking_by_daily_avg(rollup(spark, tables_dir), 20)
+
+
+def silent_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered meters with no reading in December 2024, with their last reading date."""
+    return fleet.silent_meters(checked(spark, tables_dir), meters(spark, tables_dir), "2024-12-01", "2024-12-31")
+
+
+def unknown_meter_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests of the three logs naming an unregistered meter, per log and meter."""
+    logs = {
+        "view": read_table(spark, tables_dir, "view_requests"),
+        "comparison": read_table(spark, tables_dir, "comparison_requests"),
+        "report": read_table(spark, tables_dir, "report_requests"),
+    }
+    return fleet.unknown_meter_requests(logs, meters(spark, tables_dir))
+
+
+def approx_active_meters_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of meters reporting on each date."""
+    return fleet.approx_active_meters_by_day(checked(spark, tables_dir))
+
+
+def approx_meter_day_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of meter-day totals per date."""
+    return fleet.approx_meter_day_quantiles(rollup(spark, tables_dir))
+
+
+# --- data quality ------------------------------------------------------------
+
+
+def chronological_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each meter's readings in reading-time order with their position."""
+    return quality.chronological_readings(readings(spark, tables_dir))
+
+
+def quality_by_meter_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completeness and cleanliness of each meter's data per date."""
+    return quality.quality_by_meter_day(rd.loaded_and_rejected_by_message(raw_readings(spark, tables_dir)))
+
+
+def duplicate_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Meter hours reported by more than one distinct message."""
+    return quality.duplicate_slots(readings(spark, tables_dir))
+
+
+def late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings that arrived more than 24 hours after their slot ended."""
+    return quality.late_readings(readings(spark, tables_dir))
+
+
+# --- exports -----------------------------------------------------------------
+
+
+def json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export per-meter headline figures as JSON records and read them back."""
+    result = summary_by_meter(spark, tables_dir)
+    path = storage.subpath(storage.run_folder(spark, "json-export"), "summary_by_meter")
+    sinks.export_json(result, path)
+    return sinks.read_json_export(spark, path, result)
+
+
+def write_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every valid report as four datasets partitioned by report; return the summaries."""
+    meter_rollup = rollup(spark, tables_dir)
+    raw, validated = _validated_reports(spark, tables_dir, meter_rollup)
+    datasets = {
+        "summary": requests.report_summary(validated, raw, meter_rollup),
+        "daily": requests.report_daily(validated, meter_rollup),
+        "hourly": requests.report_hourly(validated, meter_rollup),
+        "top_days": requests.report_top_days(validated, meter_rollup),
+    }
+    paths = sinks.write_report_datasets(datasets, storage.run_folder(spark, "reports"))
+    return sinks.read_report_dataset(spark, paths["summary"], datasets["summary"])
+
+
+def build_hourly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the per meter, date and hour rollup of readings; return it read back."""
+    path = storage.subpath(storage.run_folder(spark, "hourly-rollup"), "rollup")
+    sinks.write_rollup(rollup(spark, tables_dir), path)
+    return spark.read.parquet(path).select(
+        "meter_id", "reading_date", "hour", "readings", "values", F.col("kwh_sum").cast("decimal(28,6)")
+    )
