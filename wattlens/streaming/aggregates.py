@@ -1,0 +1,110 @@
+"""Continuously maintained per-meter figures, revised as late readings arrive.
+
+Each stream validates raw rows, deduplicates ``msg_id`` across the whole stream
+and keeps a running aggregate in Spark's state store. In update mode every
+micro-batch emits only the groups it changed, with their complete new values;
+``foreachBatch`` upserts those rows into a versioned output table (see
+:class:`wattlens.sources.progress.VersionedTable`). Because an emitted row holds a
+group's whole value rather than a delta, replaying a micro-batch after a restart
+writes the same version again: nothing is lost or counted twice.
+
+State per stream is bounded by the groups kept (meter and date, or meter and
+hour), plus the message ids seen for deduplication.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wattlens.functions.numeric import exact_ratio
+from wattlens.functions.labels import hour_label
+from wattlens.operators.consumption import SUM_TYPE, energy_sum, summary_from_rollup
+from wattlens.sources.progress import VersionedTable
+from wattlens.streaming.ingest import deduplicated_readings, raw_stream
+
+
+def _start(updates: DataFrame, on_batch: Callable, checkpoint: str, trigger: dict | None):
+    return (
+        updates.writeStream.outputMode("update")
+        .foreachBatch(on_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
+def start_daily_totals(raw: DataFrame, table: str, checkpoint: str, trigger: dict | None = None):
+    """Per meter daily totals; a late reading revises its day in place."""
+    spark = raw.sparkSession
+    output = VersionedTable(spark, table)
+    totals = deduplicated_readings(raw).groupBy("meter_id", "reading_date").agg(
+        energy_sum(F.col("kwh")).alias("kwh_sum")
+    )
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("meter_id", "reading_date", F.col("kwh_sum").cast("double").alias("kwh"))
+        output.upsert(batch_id, rows, ["meter_id", "reading_date"])
+
+    return _start(totals, upsert, checkpoint, trigger)
+
+
+def start_hourly_profile(raw: DataFrame, table: str, checkpoint: str, trigger: dict | None = None):
+    """Per meter hour-of-day mean reading, kept as exact sums and counts."""
+    spark = raw.sparkSession
+    output = VersionedTable(spark, table)
+    hours = deduplicated_readings(raw).groupBy("meter_id", "hour").agg(
+        F.sum("kwh").alias("s"), F.count("kwh").alias("v")
+    )
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(
+            "meter_id",
+            "hour",
+            hour_label(F.col("hour")).alias("hour_label"),
+            exact_ratio(F.col("s"), F.col("v")).cast("double").alias("avg_kwh"),
+        )
+        output.upsert(batch_id, rows, ["meter_id", "hour"])
+
+    return _start(hours, upsert, checkpoint, trigger)
+
+
+def start_summary(raw: DataFrame, table: str, checkpoint: str, trigger: dict | None = None):
+    """Per meter headline figures, recomputed for the meters each micro-batch touches.
+
+    The stream keeps an hourly rollup per meter and date in state and upserts its
+    changed rows into a rollup table; the figures of the touched meters are then
+    recomputed from that table and upserted into the results table.
+    """
+    spark = raw.sparkSession
+    rollup_table = VersionedTable(spark, f"{table.rstrip('/')}_rollup")
+    output = VersionedTable(spark, table)
+    rollup = deduplicated_readings(raw).groupBy("meter_id", "reading_date", "hour").agg(
+        F.count(F.lit(1)).alias("readings"), F.count("kwh").alias("values"), energy_sum(F.col("kwh")).alias("kwh_sum")
+    )
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.select(
+            "meter_id", "reading_date", "hour", "readings", "values", F.col("kwh_sum").cast(SUM_TYPE)
+        )
+        rollup_table.upsert(batch_id, changed, ["meter_id", "reading_date", "hour"])
+        current = rollup_table.latest()
+        touched = changed.select("meter_id").distinct()
+        figures = summary_from_rollup(current.join(touched, "meter_id", "left_semi"), ["meter_id"])
+        output.upsert(batch_id, figures, ["meter_id"])
+
+    return _start(rollup, upsert, checkpoint, trigger)
+
+
+def run_until_caught_up(spark: SparkSession, starter: Callable, landing: str, table: str, checkpoint: str,
+                        max_files_per_trigger: int | None = None) -> None:
+    """Run one of the streams over everything landed so far, then stop."""
+    query = starter(raw_stream(spark, landing, max_files_per_trigger), table, checkpoint)
+    query.awaitTermination()
+
+
+def read_table(spark: SparkSession, table: str) -> DataFrame | None:
+    """The last committed version of a streamed results table."""
+    return VersionedTable(spark, table).latest()

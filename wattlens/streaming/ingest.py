@@ -1,0 +1,76 @@
+"""Streaming ingestion of raw device rows into the readings and quarantine tables.
+
+Raw rows are read with Structured Streaming from a landing folder where the
+collector drops Parquet files. Each row is parsed and validated as in the batch
+load; readable rows go to the readings table and the others to the quarantine.
+``msg_id`` is deduplicated across the whole stream with Spark's state store and
+no watermark, so a message redelivered days later still yields one row and no
+reading is dropped for arriving late. Both sinks are Parquet file sinks, whose
+commit log with the checkpoint gives exactly-once output across restarts.
+
+Deduplication state grows with the number of distinct messages; on a cluster,
+use the RocksDB state store provider so it lives on local disk, not the heap.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from wattlens.sources import readings as rd
+from wattlens.sources.storage import subpath
+from wattlens.sources.tables import RAW_READINGS_SCHEMA
+
+
+def raw_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw rows landing as Parquet files under ``landing``, device columns as text."""
+    reader = spark.readStream.schema(RAW_READINGS_SCHEMA).option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing)
+
+
+def deduplicated_readings(raw: DataFrame) -> DataFrame:
+    """Readable rows, one per ``msg_id`` over the whole stream."""
+    return rd.checked_rows(raw).dropDuplicates(["msg_id"])
+
+
+def deduplicated_rejects(raw: DataFrame) -> DataFrame:
+    """Unreadable rows with their reason, one per ``msg_id`` over the whole stream."""
+    rejected = rd.parse_raw(raw).where(F.col("reason").isNotNull()).select(*rd.REJECTED_COLUMNS)
+    return rejected.dropDuplicates(["msg_id"])
+
+
+def start_load(
+    raw: DataFrame, tables: str, checkpoints: str, trigger: dict | None = None
+) -> list[StreamingQuery]:
+    """Start the readings and quarantine streams; tables land under ``tables``."""
+    trigger = trigger or {"availableNow": True}
+    queries = []
+    for name, rows in (("readings", deduplicated_readings(raw)), ("quarantine", deduplicated_rejects(raw))):
+        query = (
+            rows.writeStream.format("parquet")
+            .outputMode("append")
+            .option("path", subpath(tables, name))
+            .option("checkpointLocation", subpath(checkpoints, name))
+            .trigger(**trigger)
+            .start()
+        )
+        queries.append(query)
+    return queries
+
+
+def run_load(spark: SparkSession, landing: str, tables: str, checkpoints: str, max_files_per_trigger=None) -> None:
+    """Process everything landed so far, then stop; progress stays in ``checkpoints``."""
+    for query in start_load(raw_stream(spark, landing, max_files_per_trigger), tables, checkpoints):
+        query.awaitTermination()
+
+
+def read_readings(spark: SparkSession, tables: str) -> DataFrame:
+    """The streamed readings table, through the sink's commit log."""
+    return spark.read.schema(rd.READINGS_SCHEMA).parquet(subpath(tables, "readings")).select(*rd.READINGS_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, tables: str) -> DataFrame:
+    return spark.read.parquet(subpath(tables, "quarantine")).select(*rd.REJECTED_COLUMNS)
