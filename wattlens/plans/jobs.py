@@ -19,6 +19,7 @@ from wattlens.operators import comparison, consumption, fleet, periods, quality
 from wattlens.plans import requests
 from wattlens.plans.sql_helpers import (
     DEFAULT_PERIODS_CTE,
+    PARSED_CTE,
     READINGS_CTE,
     exact_round,
     hour_label,
@@ -65,6 +66,13 @@ def load_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(rd.READINGS_SCHEMA).parquet(readings_path)
 
 
+REJECTED_READINGS_SQL = f"""
+WITH {PARSED_CTE.strip()}
+SELECT msg_id, reason, meter_id, reading_day, hour_slot, consumption_kwh, received_at
+FROM parsed WHERE copy = 1 AND reason IS NOT NULL
+"""
+
+
 def rejected_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows the load rejects, one per message, with the first failed check."""
     return rd.rejected_readings(raw_readings(spark, tables_dir))
@@ -701,3 +709,121 @@ def build_hourly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(
         "meter_id", "reading_date", "hour", "readings", "values", F.col("kwh_sum").cast("decimal(28,6)")
     )
+
+
+# --- statements of the fleet, quality and request-validation jobs --------------
+
+SITE_DAILY_TOTALS_SQL = f"""
+WITH {READINGS_CTE.strip()}
+SELECT m.site_id, r.reading_date, coalesce(sum(r.kwh), 0)::DOUBLE AS kwh, count(DISTINCT r.meter_id) AS meters
+FROM readings r JOIN meters m USING (meter_id) GROUP BY m.site_id, r.reading_date
+"""
+
+PEAK_HOUR_HISTOGRAM_SQL = f"""
+SELECT peak_hour, count(*) AS meters FROM ({SUMMARY_BY_METER_SQL}) GROUP BY peak_hour
+"""
+
+METER_RANKING_BY_DAILY_AVG_SQL = f"""
+WITH {READINGS_CTE.strip()},
+a AS (SELECT meter_id, coalesce(sum(kwh), 0) AS total, count(DISTINCT reading_date) AS days FROM readings GROUP BY meter_id)
+SELECT CAST(row_number() OVER (ORDER BY total::DOUBLE / days DESC, meter_id) AS INTEGER) AS rank,
+  meter_id, {exact_round("total", "days", 2)} AS daily_avg_kwh, days
+FROM a ORDER BY total::DOUBLE / days DESC, meter_id LIMIT 20
+"""
+
+SILENT_METERS_SQL = f"""
+WITH {READINGS_CTE.strip()},
+a AS (SELECT meter_id, max(reading_date) AS last_date,
+        max(CASE WHEN reading_date BETWEEN DATE '2024-12-01' AND DATE '2024-12-31' THEN 1 ELSE 0 END) AS active
+      FROM readings GROUP BY meter_id)
+SELECT m.meter_id, m.meter_name, m.kind, a.last_date
+FROM meters m LEFT JOIN a USING (meter_id) WHERE coalesce(a.active, 0) = 0
+"""
+
+UNKNOWN_METER_REQUESTS_SQL = """
+WITH logs AS (
+  SELECT 'view' AS log, meter_id, requested_at FROM view_requests
+  UNION ALL SELECT 'comparison', meter_id, requested_at FROM comparison_requests
+  UNION ALL SELECT 'report', meter_id, requested_at FROM report_requests
+)
+SELECT log, meter_id, count(*) AS requests, min(requested_at) AS first_at, max(requested_at) AS last_at
+FROM logs WHERE meter_id IS NOT NULL AND meter_id NOT IN (SELECT meter_id FROM meters)
+GROUP BY log, meter_id
+"""
+
+DUPLICATE_SLOTS_SQL = f"""
+WITH {READINGS_CTE.strip()}
+SELECT meter_id, reading_date, hour, count(*) AS messages, count(*) - count(kwh) AS null_values,
+  sum(kwh) AS total_kwh, min(kwh) AS min_kwh, max(kwh) AS max_kwh
+FROM readings GROUP BY meter_id, reading_date, hour HAVING count(*) >= 2
+"""
+
+LATE_READINGS_SQL = f"""
+WITH {READINGS_CTE.strip()}
+SELECT msg_id, meter_id, reading_date, hour, received_at,
+  CAST(floor(epoch_us(received_at) / 1000000 - epoch(reading_date::TIMESTAMP + to_hours(hour + 1))) AS BIGINT) AS lag_seconds
+FROM readings
+WHERE received_at > reading_date::TIMESTAMP + to_hours(hour + 1) + INTERVAL 24 HOUR
+"""
+
+CHRONOLOGICAL_READINGS_SQL = f"""
+WITH {READINGS_CTE.strip()}
+SELECT meter_id, row_number() OVER (PARTITION BY meter_id ORDER BY reading_date, hour, msg_id) AS seq, msg_id,
+  reading_date::TIMESTAMP + to_hours(hour) AS reading_ts, hour, kwh
+FROM readings
+"""
+
+BUILD_HOURLY_ROLLUP_SQL = f"""
+WITH {READINGS_CTE.strip()}
+SELECT meter_id, reading_date, hour, count(*) AS readings, count(kwh) AS "values",
+  CAST(coalesce(sum(kwh), 0) AS DECIMAL(28,6)) AS kwh_sum
+FROM readings GROUP BY meter_id, reading_date, hour
+"""
+
+QUALITY_BY_METER_DAY_SQL = f"""
+WITH {PARSED_CTE.strip()},
+located AS (
+  SELECT msg_id, copies, meter_id, reason,
+    try_strptime(trim(reading_day), '%Y-%m-%d')::DATE AS reading_date,
+    TRY_CAST(regexp_extract(trim(hour_slot), '^([0-9]{{1,2}}):[0-9]{{2}}', 1) AS INTEGER) AS hour,
+    CASE WHEN regexp_matches(trim(consumption_kwh), '^-?[0-9]+(\\.[0-9]+)?$')
+         THEN TRY_CAST(trim(consumption_kwh) AS DECIMAL(18,6)) END AS kwh
+  FROM parsed WHERE copy = 1 AND (reason IS NULL OR reason = 'bad_value')
+),
+h AS (
+  SELECT meter_id, reading_date, hour, sum(copies) AS rows_received, count(*) AS messages,
+    count(*) FILTER (WHERE reason IS NULL) AS readings,
+    count(*) FILTER (WHERE reason IS NULL AND kwh IS NULL) AS null_values,
+    count(*) FILTER (WHERE reason = 'bad_value') AS bad_values
+  FROM located GROUP BY meter_id, reading_date, hour
+)
+SELECT meter_id, reading_date, sum(rows_received)::BIGINT AS rows_received, sum(messages)::BIGINT AS messages,
+  sum(readings)::BIGINT AS readings, sum(null_values)::BIGINT AS null_values, sum(bad_values)::BIGINT AS bad_values,
+  count(*) FILTER (WHERE readings > 0) AS hours_covered, count(*) FILTER (WHERE readings >= 2) AS repeated_hours
+FROM h GROUP BY meter_id, reading_date
+"""
+
+VALIDATE_VIEW_REQUESTS_SQL = r"""
+WITH v AS (
+  SELECT *,
+    start_date IS NOT NULL AND trim(start_date) <> '' AS has_start,
+    end_date IS NOT NULL AND trim(end_date) <> '' AS has_end,
+    CASE WHEN regexp_matches(trim(start_date), '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$')
+         THEN try_strptime(trim(start_date), '%Y-%m-%d')::DATE END AS s,
+    CASE WHEN regexp_matches(trim(end_date), '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$')
+         THEN try_strptime(trim(end_date), '%Y-%m-%d')::DATE END AS e
+  FROM view_requests
+),
+c AS (
+  SELECT *, CASE WHEN meter_id IS NULL THEN 'no_meter'
+    WHEN view NOT IN ('summary', 'hours', 'days', 'range', 'coverage') THEN 'bad_view'
+    WHEN (has_start AND s IS NULL) OR (has_end AND e IS NULL) THEN 'bad_date'
+    WHEN view = 'range' AND NOT (has_start AND has_end) THEN 'missing_bound'
+    ELSE 'ok' END AS status
+  FROM v
+)
+SELECT request_id, meter_id, view, status,
+  CASE WHEN status = 'ok' AND view <> 'coverage' AND has_start AND has_end THEN s END AS range_start,
+  CASE WHEN status = 'ok' AND view <> 'coverage' AND has_start AND has_end THEN e END AS range_end
+FROM c
+"""

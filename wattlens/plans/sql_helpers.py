@@ -8,6 +8,23 @@ because DuckDB divides decimals in floating point.
 
 from __future__ import annotations
 
+# Raw rows, one per distinct msg_id, with the first failed check as ``reason`` (null if readable).
+PARSED_CTE = r"""
+parsed AS (
+  SELECT *,
+    CASE WHEN meter_id IS NULL THEN 'no_meter'
+         WHEN NOT coalesce(regexp_matches(trim(reading_day), '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$')
+                  AND try_strptime(trim(reading_day), '%Y-%m-%d') IS NOT NULL, FALSE) THEN 'bad_date'
+         WHEN NOT coalesce(TRY_CAST(regexp_extract(trim(hour_slot), '^([0-9]{1,2}):[0-9]{2}', 1) AS INTEGER)
+                  BETWEEN 0 AND 23, FALSE) THEN 'bad_slot'
+         WHEN NOT (consumption_kwh IS NULL OR lower(trim(consumption_kwh)) IN ('', 'nan', 'na')
+                   OR coalesce(regexp_matches(trim(consumption_kwh), '^-?[0-9]+(\.[0-9]+)?$'), FALSE)) THEN 'bad_value'
+    END AS reason,
+    row_number() OVER (PARTITION BY msg_id) AS copy,
+    count(*) OVER (PARTITION BY msg_id) AS copies
+  FROM meter_readings
+)"""
+
 # Readable raw rows, one per distinct msg_id, parsed as the readings load parses them.
 READINGS_CTE = r"""
 readings AS (
