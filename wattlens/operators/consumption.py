@@ -59,21 +59,19 @@ def hourly_rollup(readings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _headline_parts(rollup: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Hour rows and date rows of a rollup in one table, so one aggregate finishes both."""
-    hours = rollup.groupBy(*by, "hour").agg(
-        F.sum("kwh_sum").alias("s"), F.sum("values").alias("v"), F.sum("readings").alias("n")
-    )
-    dates = rollup.select(*by, "reading_date").distinct()
-    return hours.select(*by, "hour", "s", "v", "n", F.lit(0).alias("is_date")).unionByName(
-        dates.select(
-            *by,
-            F.lit(None).cast("int").alias("hour"),
-            F.lit(None).cast(SUM_TYPE).alias("s"),
-            F.lit(None).cast("bigint").alias("v"),
-            F.lit(None).cast("bigint").alias("n"),
-            F.lit(1).alias("is_date"),
-        )
+def reading_rows(readings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Readings in the shape of an hourly rollup, one row each, without aggregating.
+
+    Lets the headline aggregates run straight on readings, with Spark's partial
+    aggregation collapsing them map-side, when no rollup is kept.
+    """
+    return readings.select(
+        *by,
+        "reading_date",
+        "hour",
+        F.lit(1).cast("bigint").alias("readings"),
+        F.col("kwh").isNotNull().cast("bigint").alias("values"),
+        F.coalesce(F.col("kwh").cast(SUM_TYPE), F.lit(0).cast(SUM_TYPE)).alias("kwh_sum"),
     )
 
 
@@ -83,12 +81,37 @@ def _peak_candidate(sum_col: Column, values_col: Column, hour_col: Column) -> Co
     return F.when(values_col > 0, F.struct(mean.alias("mean"), (-hour_col).alias("neg_hour")))
 
 
-def headline_aggregates(rollup: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Exact total, distinct dates, reading count and the best hour, one row per key."""
-    parts = _headline_parts(rollup, by)
+def headline_aggregates(rows: DataFrame, by: Sequence[str] = (), in_range: Column | None = None) -> DataFrame:
+    """Exact total, distinct dates, reading count and the best hour, one row per key.
+
+    ``rows`` is an hourly rollup or :func:`reading_rows`. Each row is split into an
+    hour part and a date part, which one aggregate groups by key and hour, or by key
+    and date; a second aggregate finishes every figure. Rows outside ``in_range``
+    still produce their key, with nothing counted, so every key of the input keeps
+    a row. Without keys the result is always exactly one row.
+    """
+    counted = F.lit(True) if in_range is None else in_range
+    hour_part = F.struct(
+        F.col("hour").alias("hour"),
+        F.lit(None).cast("date").alias("day"),
+        F.when(counted, F.col("kwh_sum")).alias("s"),
+        F.when(counted, F.col("values")).alias("v"),
+        F.when(counted, F.col("readings")).alias("n"),
+    )
+    date_part = F.struct(
+        F.lit(None).cast("int").alias("hour"),
+        F.when(counted, F.col("reading_date")).alias("day"),
+        F.lit(None).cast(SUM_TYPE).alias("s"),
+        F.lit(None).cast("bigint").alias("v"),
+        F.lit(None).cast("bigint").alias("n"),
+    )
+    tagged = rows.select(*by, F.inline(F.array(hour_part, date_part)))
+    parts = tagged.groupBy(*by, "hour", "day").agg(
+        F.sum("s").alias("s"), F.sum("v").alias("v"), F.sum("n").alias("n")
+    )
     aggregates = [
         F.sum("s").alias("total"),
-        F.sum("is_date").alias("days"),
+        F.count("day").alias("days"),
         F.sum("n").alias("readings"),
         F.max(_peak_candidate(F.col("s"), F.col("v"), F.col("hour"))).alias("best"),
     ]
@@ -120,22 +143,18 @@ def summary(readings: DataFrame, by: Sequence[str] = (), start=None, end=None) -
     highest mean per reading, the earliest hour winning ties. Without values the
     figures are 0, 0, ``N/A`` and 0. Rounding is half to even.
     """
-    return summary_from_rollup(hourly_rollup(date_range(readings, start, end), by), by)
+    return summary_from_rollup(reading_rows(date_range(readings, start, end), by), by)
 
 
-def summary_keeping_keys(readings: DataFrame, by: Sequence[str], start=None, end=None) -> DataFrame:
-    """Like :func:`summary`, but every key of the unfiltered readings gets a row.
+def summary_keeping_keys(readings: DataFrame, by: Sequence[str], start, end) -> DataFrame:
+    """Like :func:`summary` over a range, but every key of the unfiltered readings gets a row.
 
-    A key with no readings in range gets 0, 0, ``N/A`` and 0. The range is applied to
-    the rollup, so the readings are aggregated once for both the keys and figures.
+    A key with no readings in range gets 0, 0, ``N/A`` and 0. The range is a
+    condition inside the aggregate, so the readings are read and shuffled once.
     """
-    if not by:
-        return summary(readings, by, start, end)
-    rollup = hourly_rollup(readings, by)
-    keys = rollup.select(*by).distinct()
-    figures = headline_aggregates(date_range(rollup, start, end), by)
-    joined = keys.join(figures, list(by), "left")
-    return joined.select(*by, *headline_columns(F.col("total"), F.col("days"), F.col("best")))
+    in_range = F.col("reading_date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+    agg = headline_aggregates(reading_rows(readings, by), by, in_range)
+    return agg.select(*by, *headline_columns(F.col("total"), F.col("days"), F.col("best")))
 
 
 def hourly_profile(readings: DataFrame, by: Sequence[str] = (), start=None, end=None) -> DataFrame:

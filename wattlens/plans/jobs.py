@@ -209,7 +209,16 @@ SECOND_HALF = ("2024-07-01", "2024-12-31")
 
 
 def rollup(spark: SparkSession, tables_dir: str, by=METER) -> DataFrame:
-    return consumption.hourly_rollup(readings(spark, tables_dir), by)
+    """The hourly rollup of the readings, checkpointed to the shared folder.
+
+    Comparison, request and fleet jobs read the rollup in several branches (dates
+    covered, daily totals, hourly means). Checkpointing computes the deduplication
+    and the aggregation once and cuts the lineage, so every branch reads the small
+    rollup instead of rescanning and reshuffling the raw rows, and a lost executor
+    recomputes nothing upstream of it.
+    """
+    storage.shared_root(spark)
+    return consumption.hourly_rollup(readings(spark, tables_dir), by).checkpoint()
 
 
 def _default_periods(meter_rollup: DataFrame) -> DataFrame:

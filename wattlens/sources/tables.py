@@ -133,8 +133,10 @@ def read_device_csv(
 
     Every column is read as text and found by its header, so reordered columns are
     read correctly; all files of one read must share one header order. The exports
-    carry no meter or message id: ``meter_id`` names the meter, and each line gets
-    a message id from its file name and position in the read, unique within it.
+    carry no meter or message id: ``meter_id`` names the meter, or files laid out in
+    ``meter_id=<id>`` folders name it through the folder; each line gets a message
+    id from its file name and position in the read, unique within it, so repeated
+    lines all count, as they do in the export.
     """
     try:
         df = (
@@ -151,14 +153,21 @@ def read_device_csv(
     missing = [header for header in DEVICE_CSV_HEADERS if header not in df.columns]
     if missing:
         raise ValueError(f"device export lacks the columns {missing}")
+    if meter_id is not None:
+        meter = F.lit(meter_id).cast("bigint")
+    elif "meter_id" in df.columns:
+        meter = F.col("meter_id").cast("bigint")
+    else:
+        meter = F.lit(None).cast("bigint")
     renamed = df.select(
         *[F.col(f"`{header}`").cast("string").alias(column) for header, column in DEVICE_CSV_HEADERS.items()],
+        meter.alias("meter_id"),
         F.input_file_name().alias("_file"),
     )
     message_id = F.xxhash64(F.col("_file"), F.monotonically_increasing_id())
     return renamed.select(
         message_id.alias("msg_id"),
-        F.lit(meter_id).cast("bigint").alias("meter_id"),
+        "meter_id",
         "reading_day",
         "hour_slot",
         "consumption_kwh",
