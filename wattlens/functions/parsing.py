@@ -29,9 +29,15 @@ def blank(text: Column) -> Column:
 
 
 def parse_date(text: Column) -> Column:
-    """Parse a trimmed ``yyyy-M-d`` text to a date; null unless it names a real date."""
+    """Parse a trimmed ``yyyy-M-d`` text to a date; null unless it names a real date.
+
+    The shape check admits only year-month-day digits with hyphens, which Spark's
+    own string-to-date cast reads with one- or two-digit months and days; the cast
+    is several times cheaper per row than a pattern-driven parser, and its
+    ``try_`` form returns null for dates such as February 30.
+    """
     trimmed = F.trim(text)
-    return F.when(trimmed.rlike(DATE_SHAPE), F.try_to_date(trimmed, "yyyy-M-d"))
+    return F.when(trimmed.rlike(DATE_SHAPE), trimmed.try_cast("date"))
 
 
 def slot_hour(slot: Column) -> Column:
