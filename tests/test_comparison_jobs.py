@@ -25,3 +25,18 @@ CASES = [
 def test_job_matches_sql(spark, request, folder, job, sql):
     tables_dir = request.getfixturevalue(folder)
     assert assert_same(job(spark, tables_dir), tables_dir, sql) > 0
+
+
+def test_dashboard_snapshot_agrees_with_its_parts(spark, odd):
+    snapshot = {r.meter_id: r for r in jobs.dashboard_snapshot_by_meter(spark, odd).collect()}
+    summary = {r.meter_id: r for r in jobs.summary_by_meter(spark, odd).collect()}
+    compared = {r.meter_id: r for r in jobs.compare_totals_by_meter(spark, odd).collect()}
+    coverage = {r.meter_id: r for r in jobs.date_coverage_by_meter(spark, odd).collect()}
+    assert set(snapshot) == set(summary) == set(coverage)
+    for meter, row in snapshot.items():
+        assert (row.total_kwh, row.peak_hour) == (summary[meter].total_kwh, summary[meter].peak_hour)
+        assert (row.min_date, row.max_date) == (coverage[meter].min_date, coverage[meter].max_date)
+        if meter in compared:
+            assert (row.delta_kwh, row.trend) == (compared[meter].delta_kwh, compared[meter].trend)
+        else:
+            assert row.delta_kwh is None and row.trend is None

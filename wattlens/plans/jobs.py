@@ -836,3 +836,31 @@ SELECT request_id, meter_id, view, status,
   CASE WHEN status = 'ok' AND view <> 'coverage' AND has_start AND has_end THEN e END AS range_end
 FROM c
 """
+
+
+def dashboard_snapshot_by_meter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the dashboard shows first for every meter: coverage, headline figures, default comparison.
+
+    All three parts come from one checkpointed rollup; the comparison columns are
+    null for a meter whose readings fall on one date.
+    """
+    meter_rollup = rollup(spark, tables_dir)
+    coverage = comparison.coverage_of(meter_rollup, METER)
+    figures = consumption.summary_from_rollup(meter_rollup, METER)
+    compared = comparison.compare_totals(meter_rollup, _default_periods(meter_rollup), METER).select(
+        "meter_id", "p1_total_kwh", "p2_total_kwh", "delta_kwh", "delta_pct", "trend"
+    )
+    return coverage.join(figures, "meter_id").join(compared, "meter_id", "left").select(
+        "meter_id",
+        "min_date",
+        "max_date",
+        "total_kwh",
+        "daily_avg_kwh",
+        "peak_hour",
+        "peak_hour_kwh",
+        "p1_total_kwh",
+        "p2_total_kwh",
+        "delta_kwh",
+        "delta_pct",
+        "trend",
+    )
