@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattlens.llm import quality_rules
+from wattlens.llm import exact_dedup, packing, quality_rules, simhash_dedup, token_counts
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -15,3 +15,23 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Judge every document by the quality rules."""
     trusted = quality_rules.trusted_documents(read_table(spark, tables_dir, "labels"))
     return quality_rules.judge_quality(read_table(spark, tables_dir, "documents"), trusted)
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count the tokens of every document and say which exceed the limit."""
+    return token_counts.token_counts(read_table(spark, tables_dir, "documents"))
+
+
+def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents of equal text and say which one of each group stays."""
+    return exact_dedup.exact_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint every document and group those that near fingerprints connect."""
+    return simhash_dedup.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack the tokens of all documents into training sequences."""
+    return packing.pack(read_table(spark, tables_dir, "documents"))
