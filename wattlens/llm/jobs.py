@@ -3,8 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wattlens.llm import exact_dedup, packing, quality_rules, simhash_dedup, token_counts
+from wattlens.llm import (
+    exact_dedup,
+    html_text,
+    language_id,
+    packing,
+    personal_data,
+    quality_rules,
+    simhash_dedup,
+    substring_dedup,
+    token_counts,
+)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -35,3 +46,26 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack the tokens of all documents into training sequences."""
     return packing.pack(read_table(spark, tables_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find personal data in every document."""
+    docs = read_table(spark, tables_dir, "documents")
+    return personal_data.find_personal_data(docs, personal_data.learn(docs))
+
+
+def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the passages that documents share with other documents."""
+    return substring_dedup.repeated_passages(read_table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    return html_text.extract_text(read_table(spark, tables_dir, "pages"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identify the language of every document, and say which were kept out of training."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = language_id.identify(docs, *language_id.learn(docs))
+    return found.select("doc_id", language_id.is_held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
