@@ -11,6 +11,7 @@ from wattlens.llm import (
     language_id,
     packing,
     personal_data,
+    piece_encoding,
     quality_rules,
     simhash_dedup,
     substring_dedup,
@@ -69,3 +70,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     found = language_id.identify(docs, *language_id.learn(docs))
     return found.select("doc_id", language_id.is_held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document as ids of the piece model."""
+    return piece_encoding.encode_documents(read_table(spark, tables_dir, "documents"))

@@ -87,8 +87,8 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
 def bucket_links(distinct: DataFrame, most: int = MOST_IN_BUCKET) -> DataFrame:
     """Links (a, b) that join exactly the fingerprints which pairs within the radius join."""
     everything = (1 << BITS) - 1
-    level = _spread(distinct.withColumn("mask", F.lit(0).cast("long")), {0: covering_masks(everything)})
     masks = covering_masks(everything)
+    level = _agreed(distinct.select("fingerprint", F.explode(F.array(*(F.lit(_signed(m)).cast("long") for m in masks))).alias("mask")))
     links = None
     while True:
         sizes = save(level.groupBy("mask", "agreed").count().filter("count > 1"), "buckets")
@@ -108,8 +108,12 @@ def _spread(rows: DataFrame, finer: dict[int, list[int]]) -> DataFrame:
     """Give every fingerprint a row for each finer mask of the bucket that it is in."""
     pairs = [(_signed(mask), _signed(m)) for mask, found in finer.items() for m in found]
     table = rows.sparkSession.createDataFrame(pairs, "mask long, finer long")
-    spread = rows.join(F.broadcast(table), "mask")
-    return spread.select("fingerprint", F.col("finer").alias("mask"), F.col("fingerprint").bitwiseAND(F.col("finer")).alias("agreed"))
+    return _agreed(rows.join(F.broadcast(table), "mask").select("fingerprint", F.col("finer").alias("mask")))
+
+
+def _agreed(rows: DataFrame) -> DataFrame:
+    """Add the bits under the mask: what the members of one bucket have in common."""
+    return rows.withColumn("agreed", F.col("fingerprint").bitwiseAND(F.col("mask")))
 
 
 def _signed(mask: int) -> int:
