@@ -44,12 +44,12 @@ def fixed(value: Column, places: int) -> Column:
 
 def shortest(value: Column) -> Column:
     """A number in its shortest decimal form: ``1.1``, ``-12.5``, ``0``, ``10``."""
-    text = value.cast("decimal(38,10)").cast("string")
+    text = value.cast("decimal(38,6)").cast("string")
     text = F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1")
     text = F.regexp_replace(text, r"\.$", "")
     return F.when(text == "-0", F.lit("0")).otherwise(text)
 
 
 def minute_stamp(ts: Column) -> Column:
-    """``dd/MM/yyyy HH:mm`` generation stamp of a report."""
-    return F.date_format(ts, "dd/MM/yyyy HH:mm")
+    """``dd/MM/yyyy HH:mm`` generation stamp of a report, from the text of a time without zone."""
+    return F.regexp_replace(ts.cast("string"), r"^(\d+)-(\d+)-(\d+) (\d+:\d+).*$", r"$3/$2/$1 $4")

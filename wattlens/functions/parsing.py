@@ -15,8 +15,9 @@ DATE_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 # An hour slot starts with a one- or two-digit hour, a colon and two minute digits;
 # the minutes and the slot's end are ignored.
 SLOT_SHAPE = r"^([0-9]{1,2}):[0-9]{2}"
-# A plain decimal: optional minus, digits, optional point followed by digits.
-VALUE_SHAPE = r"^-?[0-9]+(\.[0-9]+)?$"
+# A plain decimal that the type below holds exactly: optional minus, at most 12 digits
+# besides leading zeros, optional point followed by at most six besides trailing zeros.
+VALUE_SHAPE = r"^-?0*[0-9]{1,12}(\.[0-9]{1,6}0*)?$"
 # Value texts that stand for "no value" (compared in lower case, after trimming).
 MISSING_VALUE_WORDS = ["", "nan", "na"]
 
@@ -52,7 +53,7 @@ def value_is_missing(text: Column) -> Column:
 
 
 def value_is_number(text: Column) -> Column:
-    """True when a value text, trimmed, is a plain decimal number."""
+    """True when a value text, trimmed, is a plain decimal number that loads exactly."""
     return F.trim(text).rlike(VALUE_SHAPE)
 
 

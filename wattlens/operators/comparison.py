@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wattlens.functions.labels import day_label, hour_label
 from wattlens.functions.numeric import delta, exact_ratio, percent_change, round_even, rounded_decimal, trend
 from wattlens.operators.consumption import SUM_TYPE
-from wattlens.operators.periods import period_dates, scoped, unscoped
+from wattlens.operators.periods import rows_in_periods, scoped, unscoped
 
 TOTALS_COLUMNS = [
     "p1_label",
@@ -61,8 +61,7 @@ def period_totals(rollup: DataFrame, periods: DataFrame, by: Sequence[str] = (),
     periods, _ = scoped(periods, on) if not on else (periods, on)
     out_keys = list(by) if by else on_keys
     days = daily_rollup(rollup, on_keys)
-    covered = period_dates(periods, coverage_of(rollup, on_keys), on_keys)
-    joined = covered.join(days, [*on_keys, "reading_date"], "inner")
+    joined = rows_in_periods(periods, days, on_keys)
     stats = joined.groupBy(*out_keys, "period").agg(
         F.sum("kwh_sum").alias("total"), F.count(F.lit(1)).alias("days")
     )
@@ -131,8 +130,7 @@ def compare_by_day(rollup: DataFrame, periods: DataFrame, by: Sequence[str] = ()
     periods, _ = scoped(periods, on) if not on else (periods, on)
     out_keys = list(by) if by else on_keys
     days = daily_rollup(rollup, on_keys)
-    covered = period_dates(periods, coverage_of(rollup, on_keys), on_keys)
-    joined = covered.join(days, [*on_keys, "reading_date"], "inner")
+    joined = rows_in_periods(periods, days, on_keys)
     position = Window.partitionBy(*out_keys, "period").orderBy("reading_date")
     indexed = joined.withColumn("day_index", F.row_number().over(position))
     aligned = indexed.groupBy(*out_keys, "day_index").agg(
@@ -158,8 +156,7 @@ def compare_by_hour(rollup: DataFrame, periods: DataFrame, by: Sequence[str] = (
     rollup, on_keys = scoped(rollup, on)
     periods, _ = scoped(periods, on) if not on else (periods, on)
     out_keys = list(by) if by else on_keys
-    covered = period_dates(periods, coverage_of(rollup, on_keys), on_keys)
-    joined = covered.join(rollup, [*on_keys, "reading_date"], "inner")
+    joined = rows_in_periods(periods, rollup, on_keys)
     hours = joined.groupBy(*out_keys, "hour").agg(
         F.sum(F.when(F.col("period") == 1, F.col("kwh_sum"))).alias("s1"),
         F.sum(F.when(F.col("period") == 1, F.col("values"))).alias("v1"),

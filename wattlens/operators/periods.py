@@ -61,15 +61,12 @@ def fixed_periods(spark, start1, end1, start2, end2) -> DataFrame:
     return df.withColumn("label", period_label(iso_date(F.col("start_date")), iso_date(F.col("end_date"))))
 
 
-def period_dates(periods: DataFrame, coverage: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Expand each period into the dates it covers that can hold readings of its key.
+def rows_in_periods(periods: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows of each period's key whose ``reading_date`` lies in the period.
 
-    ``coverage`` has one row per key of ``on`` with ``min_date`` and ``max_date``. An
-    unfiltered period covers the whole coverage; reversed bounds cover nothing. The
-    result keeps every column of ``periods`` and adds ``reading_date``.
+    ``rows`` is a rollup with few rows per key and date. A missing bound is open and
+    reversed bounds cover nothing. No calendar is built, so a mistyped year costs nothing.
     """
-    joined = periods.join(coverage, list(on), "inner")
-    start = F.greatest(F.coalesce(F.col("start_date"), F.col("min_date")), F.col("min_date"))
-    end = F.least(F.coalesce(F.col("end_date"), F.col("max_date")), F.col("max_date"))
-    dates = F.when(start <= end, F.sequence(start, end)).otherwise(F.array().cast("array<date>"))
-    return joined.select(*periods.columns, F.explode(dates).alias("reading_date"))
+    after = F.col("start_date").isNull() | (F.col("reading_date") >= F.col("start_date"))
+    before = F.col("end_date").isNull() | (F.col("reading_date") <= F.col("end_date"))
+    return periods.join(rows, list(on), "inner").where(after & before)

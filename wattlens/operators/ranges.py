@@ -1,12 +1,12 @@
-"""Date-range figures for many ranges at once, by prefix sums instead of range joins.
+"""Date-range figures for many ranges at once, by running totals instead of range joins.
 
 Serving thousands of requests, each asking for one meter over its own date range,
 would re-aggregate the same readings once per request. Instead, running totals are
-built once per meter (and hour of day) over a dense calendar from the meter's
-first to its last date. A range's figure is then the running total at its last
-date minus the running total on the day before its first date: two equi-join
-lookups per range, whatever its length. Work grows with the meters' calendars
-plus the number of ranges, never with ranges times days.
+kept per meter (and hour of day) at the dates that ranges ask about. A range's figure
+is the running total at its last date minus the one on the day before its first date:
+two equi-join lookups per range, whatever its length. Only meters with a range are
+read, and only dates with readings or asked about have a row, so neither a long range
+nor a date far from all others costs more than any other.
 
 Input is an hourly rollup (``meter keys, reading_date, hour, readings, values,
 kwh_sum``); a ranges table has an id, the meter keys and ``start_date``/``end_date``
@@ -21,6 +21,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlens.operators.consumption import SUM_TYPE
+from wattlens.operators.periods import rows_in_periods
+
+
+#: Stands for the end of an open range; later than any reading.
+LAST_DATE = "9999-12-31"
 
 
 def _hours():
@@ -28,57 +33,45 @@ def _hours():
     return F.sequence(F.lit(0), F.lit(23))
 
 
-def _coverage(rollup: DataFrame, on: Sequence[str]) -> DataFrame:
-    return rollup.groupBy(*on).agg(F.min("reading_date").alias("min_date"), F.max("reading_date").alias("max_date"))
+def _bounded(ranges: DataFrame) -> DataFrame:
+    """Ranges with the dates to look up: ``hi``, the last one, and ``lo``, the day before the first.
 
+    An open start has no ``lo``; reversed bounds have neither and cover nothing.
+    """
+    end = F.coalesce("end_date", F.lit(LAST_DATE).cast("date"))
+    valid = F.col("start_date").isNull() | (F.col("start_date") <= end)
+    return ranges.withColumns({"hi": F.when(valid, end), "lo": F.when(valid, F.date_sub("start_date", 1))})
 
-def _calendar(coverage: DataFrame, on: Sequence[str]) -> DataFrame:
-    return coverage.select(*on, F.explode(F.sequence("min_date", "max_date")).alias("reading_date"))
 
+def _asked(bounded: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The distinct dates that are looked up, per key."""
+    dates = bounded.select(*on, F.explode(F.array("hi", "lo")).alias("reading_date"))
+    return dates.where(F.col("reading_date").isNotNull()).distinct()
 
-def running_hours(rollup: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Per key, date and hour of a dense calendar: running readings, values and sum."""
-    dense = _calendar(_coverage(rollup, on), on).select("*", F.explode(_hours()).alias("hour"))
-    filled = dense.join(rollup, [*on, "reading_date", "hour"], "left")
-    upto = Window.partitionBy(*on, "hour").orderBy("reading_date").rowsBetween(Window.unboundedPreceding, 0)
-    return filled.select(
-        *on,
-        "reading_date",
-        "hour",
-        F.sum(F.coalesce("readings", F.lit(0))).over(upto).alias("c_readings"),
-        F.sum(F.coalesce("values", F.lit(0))).over(upto).alias("c_values"),
-        F.sum(F.coalesce("kwh_sum", F.lit(0).cast(SUM_TYPE))).over(upto).alias("c_sum"),
-    )
 
-
-def running_days(rollup: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Per key and date of a dense calendar: running dates with readings, readings and sum."""
-    days = rollup.groupBy(*on, "reading_date").agg(
-        F.sum("readings").alias("readings"), F.sum("kwh_sum").alias("kwh_sum")
-    )
-    filled = _calendar(_coverage(rollup, on), on).join(days, [*on, "reading_date"], "left")
-    upto = Window.partitionBy(*on).orderBy("reading_date").rowsBetween(Window.unboundedPreceding, 0)
-    return filled.select(
-        *on,
-        "reading_date",
-        F.sum(F.when(F.col("readings").isNotNull(), 1).otherwise(0)).over(upto).alias("c_days"),
-        F.sum(F.coalesce("readings", F.lit(0))).over(upto).alias("c_readings"),
-        F.sum(F.coalesce("kwh_sum", F.lit(0).cast(SUM_TYPE))).over(upto).alias("c_sum"),
+def _running(rows: DataFrame, asked: DataFrame, keys: Sequence[str], sums: dict[str, str]) -> DataFrame:
+    """Running sums of ``rows`` over ``reading_date`` per key, with a row at every asked date."""
+    known = rows.join(asked.select(*[k for k in keys if k != "hour"]).distinct(), [k for k in keys if k != "hour"], "left_semi")
+    together = known.unionByName(asked, allowMissingColumns=True).groupBy(*keys, "reading_date").agg(
+        *[F.sum(name).alias(name) for name in sums]
     )
+    upto = Window.partitionBy(*keys).orderBy("reading_date").rowsBetween(Window.unboundedPreceding, 0)
+    return together.select(*keys, "reading_date", *[F.sum(name).over(upto).alias(out) for name, out in sums.items()])
 
 
-def _clamped(ranges: DataFrame, coverage: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Ranges with their bounds clamped to the key's coverage, as ``lo``/``hi`` lookup dates.
+def running_hours(rollup: DataFrame, asked: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Per key, hour and date with readings or asked about: running readings, values and sum."""
+    hourly = asked.select("*", F.explode(_hours()).alias("hour"))
+    sums = {"readings": "c_readings", "values": "c_values", "kwh_sum": "c_sum"}
+    return _running(rollup.select(*on, "reading_date", "hour", *sums), hourly, [*on, "hour"], sums)
 
-    ``hi`` is the last covered date and ``lo`` the day before the first; an empty
-    range has ``hi`` null. Keys without readings have no coverage and get nulls.
-    """
-    joined = ranges.join(coverage, list(on), "left")
-    start = F.greatest(F.coalesce("start_date", "min_date"), F.col("min_date"))
-    end = F.least(F.coalesce("end_date", "max_date"), F.col("max_date"))
-    return joined.withColumns(
-        {"hi": F.when(start <= end, end), "lo": F.when(start <= end, F.date_sub(start, 1))}
-    ).drop("min_date", "max_date")
+
+def running_days(rollup: DataFrame, asked: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Per key and date with readings or asked about: running dates with readings, readings and sum."""
+    days = rollup.groupBy(*on, "reading_date").agg(
+        F.lit(1).alias("days"), F.sum("readings").alias("readings"), F.sum("kwh_sum").alias("kwh_sum")
+    )
+    return _running(days, asked, on, {"days": "c_days", "readings": "c_readings", "kwh_sum": "c_sum"})
 
 
 def _difference(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -100,36 +93,29 @@ def _lookup(df: DataFrame, running: DataFrame, keys: Sequence[str], names: Seque
 
 
 def range_days(ranges: DataFrame, rollup: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Per range: dates with readings, readings and exact sum within its clamped bounds."""
-    coverage = _coverage(rollup, on)
-    clamped = _clamped(ranges, coverage, on)
+    """Per range: dates with readings, readings and exact sum within its bounds."""
+    bounded = _bounded(ranges)
     names = ["c_days", "c_readings", "c_sum"]
-    looked = _lookup(clamped, running_days(rollup, on), on, names)
+    looked = _lookup(bounded, running_days(rollup, _asked(bounded, on), on), on, names)
     return _difference(looked, names).drop("hi", "lo")
 
 
 def range_hours(ranges: DataFrame, rollup: DataFrame, on: Sequence[str]) -> DataFrame:
     """Per range and hour of day: readings, non-null values and exact sum within the range."""
-    coverage = _coverage(rollup, on)
-    clamped = _clamped(ranges, coverage, on).select("*", F.explode(_hours()).alias("hour"))
+    bounded = _bounded(ranges)
+    running = running_hours(rollup, _asked(bounded, on), on)
     names = ["c_readings", "c_values", "c_sum"]
-    looked = _lookup(clamped, running_hours(rollup, on), [*on, "hour"], names)
+    looked = _lookup(bounded.select("*", F.explode(_hours()).alias("hour")), running, [*on, "hour"], names)
     return _difference(looked, names).drop("hi", "lo")
 
 
 def range_dates(ranges: DataFrame, rollup: DataFrame, on: Sequence[str]) -> DataFrame:
     """Per range and date with readings: readings and exact sum, for per-day series.
 
-    The range is expanded into its clamped dates and meets the daily totals by an
-    equi-join; use it only where the output itself has a row per date.
+    Ranges meet the daily totals of their meter; use it only where the output itself has
+    a row per date.
     """
-    coverage = _coverage(rollup, on)
-    clamped = _clamped(ranges, coverage, on)
-    first = F.date_add(F.col("lo"), 1)
-    expanded = clamped.where(F.col("hi").isNotNull()).select(
-        *[c for c in clamped.columns if c not in ("lo", "hi")], F.explode(F.sequence(first, F.col("hi"))).alias("reading_date")
-    )
     days = rollup.groupBy(*on, "reading_date").agg(
         F.sum("readings").alias("readings"), F.sum("kwh_sum").alias("kwh_sum")
     )
-    return expanded.join(days, [*on, "reading_date"], "inner")
+    return rows_in_periods(ranges, days, on)

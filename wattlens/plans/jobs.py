@@ -54,14 +54,17 @@ def write_readings_tables(raw: DataFrame, folder: str) -> tuple[str, str]:
     """Write the readings table and its quarantine under ``folder``; return both paths."""
     readings_path = storage.subpath(folder, "readings")
     quarantine_path = storage.subpath(folder, "quarantine")
-    rd.load_readings(raw).write.mode("overwrite").parquet(readings_path)
+    rd.load_readings(raw).sortWithinPartitions("reading_date").write.mode("overwrite").parquet(readings_path)
     rd.rejected_readings(raw).write.mode("overwrite").parquet(quarantine_path)
     return readings_path, quarantine_path
 
 
-def load_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load raw rows into the readings and quarantine tables; return the readings."""
-    folder = storage.run_folder(spark, "load-readings")
+def load_readings(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Load raw rows into the tables ``readings`` and ``quarantine`` of ``folder``; return the readings.
+
+    Without a folder each run writes to a new one.
+    """
+    folder = folder or storage.run_folder(spark, "load-readings")
     readings_path, _ = write_readings_tables(raw_readings(spark, tables_dir), folder)
     return spark.read.schema(rd.READINGS_SCHEMA).parquet(readings_path)
 
@@ -395,6 +398,11 @@ def comparison_document_by_meter(spark: SparkSession, tables_dir: str, mode: str
     )
 
 
+def comparison_document_days_by_meter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each meter's comparison answer with its day-by-day series, as the dashboard first shows it."""
+    return comparison_document_by_meter(spark, tables_dir, mode="days")
+
+
 def compare_text_by_meter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each meter's comparison change as display text: delta, percentage and caption."""
     totals = compare_totals_by_meter(spark, tables_dir)
@@ -543,6 +551,16 @@ def validate_report_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _validated_reports(spark, tables_dir, rollup(spark, tables_dir))[1]
 
 
+def report_requests_by_meter_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid and refused report requests per meter and month of the request."""
+    asked = read_table(spark, tables_dir, "report_requests").select("request_id", "requested_at")
+    checked_requests = validate_report_requests(spark, tables_dir).join(asked, "request_id")
+    month = F.trunc(F.col("requested_at").cast("date"), "month").alias("month")
+    return checked_requests.groupBy("meter_id", month).agg(
+        F.count_if(F.col("status") == "ok").alias("valid"), F.count_if(F.col("status") != "ok").alias("refused")
+    )
+
+
 def report_summary_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summary block of every valid report."""
     meter_rollup = rollup(spark, tables_dir)
@@ -623,6 +641,11 @@ def site_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fleet.site_summary(rollup(spark, tables_dir), meters(spark, tables_dir))
 
 
+def site_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean reading per hour of day for every site, pooling all its meters."""
+    return fleet.site_hourly_profile(consumption.hourly_rollup(readings(spark, tables_dir), METER), meters(spark, tables_dir))
+
+
 def site_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total energy per site and date across its meters."""
     return fleet.site_daily_totals(rollup(spark, tables_dir), meters(spark, tables_dir))
@@ -676,6 +699,16 @@ def quality_by_meter_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.quality_by_meter_day(rd.loaded_and_rejected_by_message(raw_readings(spark, tables_dir)))
 
 
+def meter_reliability_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per meter and month: the share of expected hour slots delivered, and of late and rejected messages."""
+    return quality.meter_reliability_by_month(readings(spark, tables_dir), rejected_readings(spark, tables_dir))
+
+
+def reading_gaps_by_meter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every outage of every meter: when readings stopped, when they resumed, and the hours missing."""
+    return quality.reading_gaps(checked(spark, tables_dir))
+
+
 def duplicate_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Meter hours reported by more than one distinct message."""
     return quality.duplicate_slots(readings(spark, tables_dir))
@@ -697,8 +730,12 @@ def json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.read_json_export(spark, path, result)
 
 
-def write_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write every valid report as four datasets partitioned by report; return the summaries."""
+def write_reports(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Write every valid report as four datasets partitioned by report; return the summaries.
+
+    Reports written to the same ``folder`` again replace their earlier files and no others;
+    without a folder each run writes to a new one.
+    """
     meter_rollup = rollup(spark, tables_dir)
     raw, validated = _validated_reports(spark, tables_dir, meter_rollup)
     datasets = {
@@ -707,7 +744,7 @@ def write_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
         "hourly": requests.report_hourly(validated, meter_rollup),
         "top_days": requests.report_top_days(validated, meter_rollup),
     }
-    paths = sinks.write_report_datasets(datasets, storage.run_folder(spark, "reports"))
+    paths = sinks.write_report_datasets(datasets, folder or storage.run_folder(spark, "reports"))
     return sinks.read_report_dataset(spark, paths["summary"], datasets["summary"])
 
 

@@ -272,7 +272,7 @@ def report_summary(validated: DataFrame, raw: DataFrame, rollup: DataFrame) -> D
         *headline_columns(F.col("total"), F.col("days"), F.col("best")),
         F.coalesce(F.col("days"), F.lit(0).cast("bigint")).alias("days"),
         F.coalesce(F.col("readings"), F.lit(0).cast("bigint")).alias("readings"),
-        F.date_trunc("minute", F.col("requested_at")).cast("timestamp_ntz").alias("generated_at"),
+        F.left(F.col("requested_at").cast("string"), F.lit(16)).cast("timestamp_ntz").alias("generated_at"),
     )
 
 

@@ -135,8 +135,8 @@ def read_device_csv(
     read correctly; all files of one read must share one header order. The exports
     carry no meter or message id: ``meter_id`` names the meter, or files laid out in
     ``meter_id=<id>`` folders name it through the folder; each line gets a message
-    id from its file name and position in the read, unique within it, so repeated
-    lines all count, as they do in the export.
+    id from its position in the read, so repeated lines all count, as they do in the
+    export. Ids are unique within one read and differ between reads.
     """
     try:
         df = (
@@ -162,11 +162,9 @@ def read_device_csv(
     renamed = df.select(
         *[F.col(f"`{header}`").cast("string").alias(column) for header, column in DEVICE_CSV_HEADERS.items()],
         meter.alias("meter_id"),
-        F.input_file_name().alias("_file"),
     )
-    message_id = F.xxhash64(F.col("_file"), F.monotonically_increasing_id())
     return renamed.select(
-        message_id.alias("msg_id"),
+        F.monotonically_increasing_id().alias("msg_id"),
         "meter_id",
         "reading_day",
         "hour_slot",
