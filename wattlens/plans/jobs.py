@@ -2,7 +2,8 @@
 
 Each job takes a Spark session and the folder that holds the raw tables
 (``meter_readings.parquet``, ``meters.parquet`` and the request logs) and returns
-its result as a lazy DataFrame. Jobs that must leave tables behind write them
+its result as a DataFrame. Jobs that read a rollup several times checkpoint it, and jobs
+that must leave tables behind write them
 under the session's shared checkpoint folder (see :mod:`wattlens.sources.storage`)
 and return what they wrote, read back.
 """
@@ -211,6 +212,11 @@ FIRST_HALF = ("2024-01-01", "2024-06-30")
 SECOND_HALF = ("2024-07-01", "2024-12-31")
 
 
+def single_use_rollup(spark: SparkSession, tables_dir: str, by=METER) -> DataFrame:
+    """The hourly rollup of the readings, for jobs that read it in one place."""
+    return consumption.hourly_rollup(readings(spark, tables_dir), by)
+
+
 def rollup(spark: SparkSession, tables_dir: str, by=METER) -> DataFrame:
     """The hourly rollup of the readings, checkpointed to the shared folder.
 
@@ -221,7 +227,7 @@ def rollup(spark: SparkSession, tables_dir: str, by=METER) -> DataFrame:
     recomputes nothing upstream of it.
     """
     storage.shared_root(spark)
-    return consumption.hourly_rollup(readings(spark, tables_dir), by).checkpoint()
+    return single_use_rollup(spark, tables_dir, by).checkpoint()
 
 
 def _default_periods(meter_rollup: DataFrame) -> DataFrame:
@@ -264,7 +270,7 @@ st AS (
 
 def compare_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All readings, first half of 2024 against the second: totals, days, change, trend."""
-    return comparison.compare_totals(rollup(spark, tables_dir, ()), _fixed_periods(spark))
+    return comparison.compare_totals(single_use_rollup(spark, tables_dir, ()), _fixed_periods(spark))
 
 
 COMPARE_TOTALS_BY_METER_SQL = f"""
@@ -310,7 +316,7 @@ COMPARE_BY_DAY_BY_METER_SQL = _by_day_sql("meter_id", DEFAULT_PERIODS_CTE, "r.me
 
 def compare_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All readings, both halves of 2024 aligned by position among dates with data."""
-    return comparison.compare_by_day(rollup(spark, tables_dir, ()), _fixed_periods(spark))
+    return comparison.compare_by_day(single_use_rollup(spark, tables_dir, ()), _fixed_periods(spark))
 
 
 def compare_by_day_by_meter(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -345,7 +351,7 @@ COMPARE_BY_HOUR_BY_METER_SQL = _by_hour_sql("meter_id", DEFAULT_PERIODS_CTE, "r.
 
 def compare_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All readings, mean reading per hour of day in each half of 2024, 24 rows."""
-    return comparison.compare_by_hour(rollup(spark, tables_dir, ()), _fixed_periods(spark))
+    return comparison.compare_by_hour(single_use_rollup(spark, tables_dir, ()), _fixed_periods(spark))
 
 
 def compare_by_hour_by_meter(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -448,7 +454,7 @@ SELECT meter_id, month, * EXCLUDE (meter_id, month) FROM ({paired_totals_select(
 
 def month_over_month_by_meter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each meter's months of 2024 from February, each against the month before."""
-    return comparison.month_over_month(rollup(spark, tables_dir), "2024-02-01", "2024-12-01", METER)
+    return comparison.month_over_month(single_use_rollup(spark, tables_dir), "2024-02-01", "2024-12-01", METER)
 
 
 FLEET_DEFAULT_SPLIT_COMPARE_SQL = f"""
@@ -643,12 +649,12 @@ def site_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def site_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean reading per hour of day for every site, pooling all its meters."""
-    return fleet.site_hourly_profile(consumption.hourly_rollup(readings(spark, tables_dir), METER), meters(spark, tables_dir))
+    return fleet.site_hourly_profile(single_use_rollup(spark, tables_dir), meters(spark, tables_dir))
 
 
 def site_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total energy per site and date across its meters."""
-    return fleet.site_daily_totals(rollup(spark, tables_dir), meters(spark, tables_dir))
+    return fleet.site_daily_totals(single_use_rollup(spark, tables_dir), meters(spark, tables_dir))
 
 
 def peak_hour_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -658,7 +664,7 @@ def peak_hour_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def meter_ranking_by_daily_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 meters with the highest average daily consumption over their history."""
-    return fleet.meter_ranking_by_daily_avg(rollup(spark, tables_dir), 20)
+    return fleet.meter_ranking_by_daily_avg(single_use_rollup(spark, tables_dir), 20)
 
 
 def silent_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -683,7 +689,7 @@ def approx_active_meters_by_day(spark: SparkSession, tables_dir: str) -> DataFra
 
 def approx_meter_day_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile of meter-day totals per date."""
-    return fleet.approx_meter_day_quantiles(rollup(spark, tables_dir))
+    return fleet.approx_meter_day_quantiles(single_use_rollup(spark, tables_dir))
 
 
 # --- data quality ------------------------------------------------------------
@@ -751,7 +757,7 @@ def write_reports(spark: SparkSession, tables_dir: str, folder: str | None = Non
 def build_hourly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the per meter, date and hour rollup of readings; return it read back."""
     path = storage.subpath(storage.run_folder(spark, "hourly-rollup"), "rollup")
-    sinks.write_rollup(rollup(spark, tables_dir), path)
+    sinks.write_rollup(single_use_rollup(spark, tables_dir), path)
     return spark.read.parquet(path).select(
         "meter_id", "reading_date", "hour", "readings", "values", F.col("kwh_sum").cast("decimal(28,6)")
     )

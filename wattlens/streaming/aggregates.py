@@ -27,9 +27,17 @@ from wattlens.streaming.ingest import deduplicated_readings, raw_stream
 
 
 def _start(updates: DataFrame, on_batch: Callable, checkpoint: str, trigger: dict | None):
+    def kept(batch: DataFrame, batch_id: int) -> None:
+        """Run ``on_batch`` on a persisted batch, so that its uses do not repeat the stateful stage."""
+        batch.persist()
+        try:
+            on_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
     return (
         updates.writeStream.outputMode("update")
-        .foreachBatch(on_batch)
+        .foreachBatch(kept)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
