@@ -1,7 +1,9 @@
 """Passages that repeat across documents, by content-defined chunking.
 
 Texts are cut where a rolling hash of the last bytes says so. An insertion moves only the cuts
-next to it, so a repeated passage has the same chunks wherever it stands. Chunks are compared
+next next to it, so a repeated passage has the same chunks wherever it stands. Runs of a few
+neighbouring chunks are compared by digest, since a single short chunk recurs by chance, and
+overlapping runs that other documents have too make up a passage. has the same chunks wherever it stands. Chunks are compared
 by digest, and neighbouring chunks that other documents have too make up a passage.
 """
 
@@ -17,19 +19,26 @@ from wattlens.llm.chunking import chunk_ends
 
 #: Mean chunk length is two to this power, in bytes.
 MEAN_BITS = 5
-#: Bytes of neighbouring repeated chunks from which they are reported; shared phrases are shorter.
-LEAST_BYTES = 100
+#: Neighbouring chunks that are compared together.
+NEIGHBOURS = 3
+#: Bytes from which a repeated passage is reported; shared phrases are shorter.
+LEAST_BYTES = 150
 
 
-def text_chunks(docs: DataFrame) -> DataFrame:
-    """Per chunk: doc_id, number, start (in bytes of UTF-8), length and digest."""
+def chunk_runs(docs: DataFrame) -> DataFrame:
+    """Per run of neighbouring chunks: doc_id, number, start (in bytes of UTF-8), length and digest.
+
+    A text of fewer chunks is one run.
+    """
 
     def work(ids, texts):
         whole = [t.encode() for t in texts]
         ends = chunk_ends(whole, MEAN_BITS)
         out = {name: [] for name in ("number", "start", "length", "digest")}
-        for data, cuts in zip(whole, ends):
-            starts = np.concatenate([[0], cuts[:-1]]).astype(np.int64)[: len(cuts)]
+        for i, data in enumerate(whole):
+            starts = np.append(0, ends[i][:-1])[: max(1, len(ends[i]) - NEIGHBOURS + 1)]
+            cuts = ends[i] = ends[i][NEIGHBOURS - 1 :] if len(ends[i]) >= NEIGHBOURS else ends[i][-1:]
+            starts = starts[: len(cuts)]
             out["number"].append(np.arange(len(cuts)))
             out["start"].append(starts)
             out["length"].append(cuts - starts)
@@ -47,14 +56,14 @@ def repeated_passages(docs: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFr
     without such passages, null and empty texts have no row. Repeats within one document and
     repeated rows of one doc_id do not count as other documents.
     """
-    chunks = text_chunks(docs)
+    chunks = chunk_runs(docs)
     seen = chunks.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     # Written, so that the join can split a digest that very many documents share over tasks.
     shared = save(seen.filter("first_id != last_id").select("digest", "first_id"), "shared-chunks")
     found = chunks.join(shared, "digest").select("doc_id", "number", "start", "length", "first_id").distinct()
     run = F.col("number") - F.row_number().over(Window.partitionBy("doc_id").orderBy("number"))
     passages = found.withColumn("run", run).groupBy("doc_id", "run").agg(
-        F.min("start").alias("start"), F.sum("length").alias("length"), F.min("first_id").alias("first_id")
+        F.min("start").alias("start"), (F.max(F.col("start") + F.col("length")) - F.min("start")).alias("length"), F.min("first_id").alias("first_id")
     )
     kept = (F.col("doc_id") == F.col("first_id")).alias("kept")
     return passages.filter(F.col("length") >= least_bytes).select("doc_id", "start", "length", "first_id", kept)
