@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import json
 import os
-from functools import lru_cache
 
 import regex
 import tiktoken
 
+from wattlens.llm.merging import Prefixes
+
 #: How the vocabulary's texts are split before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.json"
@@ -44,22 +45,16 @@ def encode(encoder: tiktoken.Encoding, text: str) -> list[int]:
 
 
 class PrefixCounter:
-    """Exact token counts of every prefix, by dynamic programming over prefixes.
-
-    The tokens of a prefix are those of a shorter prefix and one last token; of all tokens
-    that end there, exactly one forms a pair with the token before it that merging would leave
-    alone. So the count of every prefix follows from earlier ones, without encoding it anew.
-    """
+    """Exact token counts of every prefix of a text, from those of its pieces' prefixes."""
 
     #: Distinct pieces whose counts are remembered; the memory is emptied when full.
-    MOST_PIECES = 300_000
+    MOST_PIECES = 250_000
 
     def __init__(self, ranks: dict[bytes, int], special: dict[str, int]):
-        self.ranks, self.longest = ranks, max(map(len, ranks))
+        self.prefixes = Prefixes(ranks, b"")
         self.special = regex.compile("|".join(map(regex.escape, special))) if special else None
         self.split = regex.compile(SPLIT)
         self.totals: dict[str, int] = {}
-        self.stays = lru_cache(maxsize=1_000_000)(self._stays)
 
     def count(self, text: str) -> int:
         """The number of tokens of a whole text."""
@@ -80,7 +75,7 @@ class PrefixCounter:
         return n
 
     def _count_pieces(self, text: str) -> int:
-        return sum(self.of_piece(piece.encode())[-1] for piece in self.split.findall(text))
+        return sum(self.prefixes.state(piece.encode())[1] for piece in self.split.findall(text))
 
     def prefix_counts(self, text: str) -> list[int]:
         """The number of tokens of ``text[:i]`` for i from 0 to its length."""
@@ -114,30 +109,8 @@ class PrefixCounter:
 
     def of_piece(self, piece: bytes) -> list[int]:
         """The number of tokens of every prefix of one piece, from no byte to all."""
-        last, counts = [b""], [0]
-        for end in range(1, len(piece) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = piece[start:end]
-                if token in self.ranks and self.stays(last[start], token):
-                    last.append(token)
-                    counts.append(counts[start] + 1)
-                    break
-        return counts
-
-    def _stays(self, one: bytes, other: bytes) -> bool:
-        """Whether merging leaves the two tokens as they are, side by side."""
-        return self.merged(one + other) == ([one, other] if one else [other])
-
-    def merged(self, piece: bytes) -> list[bytes]:
-        parts = [piece[i : i + 1] for i in range(len(piece))]
-        while len(parts) > 1:
-            ranks = [self.ranks.get(a + b, 1 << 30) for a, b in zip(parts, parts[1:])]
-            best = min(ranks)
-            if best == 1 << 30:
-                break
-            i = ranks.index(best)
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        return parts
+        self.prefixes.state(piece)
+        return [self.prefixes.known[piece[:end]][1] for end in range(len(piece) + 1)]
 
 
 #: Endings of three characters that are pieces of their own, though their first two characters are not.

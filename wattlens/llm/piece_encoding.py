@@ -11,18 +11,19 @@ from __future__ import annotations
 
 import os
 import re
-from functools import cache, lru_cache
+from functools import cache
 
+import numpy as np
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattlens.llm.batches import map_texts
+from wattlens.llm.merging import Prefixes
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-_NEVER = 1 << 30
 
 
 def model_path() -> str:
@@ -50,51 +51,33 @@ class PieceEncoder:
 
     def __init__(self, pieces: dict[str, tuple[int, int]], in_bytes: list[int]):
         self.pieces, self.in_bytes = pieces, in_bytes
-        self.longest = max(map(len, pieces))
-        self.words: dict[str, list[int]] = {}
-        self.stays = lru_cache(maxsize=1_000_000)(self._stays)
+        self.prefixes = Prefixes({piece: rank for piece, (_, rank) in pieces.items()}, "")
+        self.words: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> list[int]:
-        ids: list[int] = []
+    def encode(self, text: str) -> np.ndarray:
+        found, words = [], self.words
         for word in _WORD.findall(SPACE + text.replace(" ", SPACE)) if text else ():
-            found = self.words.get(word)
-            if found is None:
-                if len(self.words) >= self.MOST_WORDS:
-                    self.words.clear()
-                found = self.words[word] = [i for piece in self.path(word) for i in self._ids(piece)]
-            ids += found
-        return ids
+            ids = words.get(word)
+            if ids is None:
+                if len(words) >= self.MOST_WORDS:
+                    words.clear()
+                ids = words[word] = np.array([i for piece in self.path(word) for i in self._ids(piece)], dtype=np.int32).tobytes()
+            found.append(ids)
+        return np.frombuffer(b"".join(found), dtype=np.int32)
 
     def path(self, word: str) -> list[str]:
         """The pieces of one word, read back from the last piece of every prefix."""
-        last = [""]
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
-                piece = word[start:end]
-                if (piece in self.pieces or end - start == 1) and self.stays(last[start], piece):
-                    last.append(piece)
-                    break
-        found, end = [], len(word)
-        while end:
-            found.append(last[end])
-            end -= len(last[end])
+        self.prefixes.state(word)
+        found = []
+        while word:
+            found.append(self.prefixes.known[word][0])
+            word = word[: -len(found[-1])]
         return found[::-1]
 
     def _ids(self, piece: str) -> list[int]:
         """A character without a piece of its own is spelt in bytes."""
         return [self.pieces[piece][0]] if piece in self.pieces else [self.in_bytes[b] for b in piece.encode()]
 
-    def _stays(self, one: str, other: str) -> bool:
-        """Whether merging leaves the two pieces as they are, side by side."""
-        parts = list(one + other)
-        while len(parts) > 1:
-            ranks = [self.pieces.get(a + b, (0, _NEVER))[1] for a, b in zip(parts, parts[1:])]
-            if (best := min(ranks)) == _NEVER:
-                break
-            i = ranks.index(best)
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        return parts == ([one, other] if one else [other])
-
 
 @cache
 def _encoder(shared) -> PieceEncoder:
