@@ -16,7 +16,7 @@ from wattlens.llm import recurrent
 from wattlens.llm.batches import map_texts
 
 WINDOW = 96
-HIDDEN = 12
+HIDDEN = 8
 STEPS = 280
 #: About so many documents of each language are learned from, with this many windows each.
 LEARNED_PER_LANGUAGE = 500
