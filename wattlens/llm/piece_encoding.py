@@ -10,10 +10,11 @@ Words recur, so each Python worker remembers those it has seen.
 from __future__ import annotations
 
 import os
-import re
+from array import array
 from functools import cache
 
 import numpy as np
+import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,11 @@ from wattlens.llm.merging import Prefixes
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
-_WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+_WORD = regex.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+#: Words without the punctuation and line feeds after them, of which there are far fewer.
+_SHORT_WORD = regex.compile(rf"\n|{SPACE}*[^{SPACE}\p{{L}}\n]*\p{{L}}*")
+#: What a piece holds if it reaches across the ends of short words.
+_ACROSS = regex.compile(rf"\p{{L}}\P{{L}}|[^{SPACE}]{SPACE}|.\n|\n.", regex.DOTALL)
 
 
 def model_path() -> str:
@@ -47,21 +52,22 @@ def read_pieces(path: str) -> tuple[dict[str, tuple[int, int]], list[int]]:
 
 class PieceEncoder:
     #: Distinct words whose ids are remembered; the memory is emptied when full.
-    MOST_WORDS = 200_000
+    MOST_WORDS = 500_000
 
     def __init__(self, pieces: dict[str, tuple[int, int]], in_bytes: list[int]):
         self.pieces, self.in_bytes = pieces, in_bytes
         self.prefixes = Prefixes({piece: rank for piece, (_, rank) in pieces.items()}, "")
         self.words: dict[str, bytes] = {}
+        self.split = _WORD if any(map(_ACROSS.search, pieces)) else _SHORT_WORD
 
     def encode(self, text: str) -> np.ndarray:
         found, words = [], self.words
-        for word in _WORD.findall(SPACE + text.replace(" ", SPACE)) if text else ():
+        for word in self.split.findall(SPACE + text.replace(" ", SPACE)) if text else ():
             ids = words.get(word)
             if ids is None:
                 if len(words) >= self.MOST_WORDS:
                     words.clear()
-                ids = words[word] = np.array([i for piece in self.path(word) for i in self._ids(piece)], dtype=np.int32).tobytes()
+                ids = words[word] = array("i", [i for piece in self.path(word) for i in self._ids(piece)]).tobytes()
             found.append(ids)
         return np.frombuffer(b"".join(found), dtype=np.int32)
 
