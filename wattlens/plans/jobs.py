@@ -10,13 +10,15 @@ and return what they wrote, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as dt
 
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattlens.functions.labels import fixed, minute_stamp, shortest
 from wattlens.functions.numeric import with_intensity
 from wattlens.operators import comparison, consumption, fleet, periods, quality
+from wattlens.operators.forecast import forecast_daily_totals
 from wattlens.plans import requests
 from wattlens.plans.sql_helpers import (
     DEFAULT_PERIODS_CTE,
@@ -43,6 +45,13 @@ def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rd.load_readings(raw_readings(spark, tables_dir))
 
 
+def written_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The readings table, written once for jobs that read it in several places."""
+    path = storage.run_folder(spark, "readings")
+    readings(spark, tables_dir).write.parquet(path)
+    return spark.read.schema(rd.READINGS_SCHEMA).parquet(path)
+
+
 def checked(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readable raw rows with copies kept, for distinct-value and date-bound questions."""
     return rd.checked_rows(raw_readings(spark, tables_dir))
@@ -697,7 +706,7 @@ def approx_meter_day_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
 
 def chronological_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each meter's readings in reading-time order with their position."""
-    return quality.chronological_readings(readings(spark, tables_dir))
+    return quality.chronological_readings(written_readings(spark, tables_dir))
 
 
 def quality_by_meter_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -725,6 +734,21 @@ def late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.late_readings(readings(spark, tables_dir))
 
 
+def suspect_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings too odd to trust: negative ones and spikes far above their meter's usual reading."""
+    return quality.suspect_readings(written_readings(spark, tables_dir))
+
+
+# --- forecasts ---------------------------------------------------------------
+
+LAST_KNOWN_DATE = dt.date(2024, 11, 30)
+
+
+def forecast_daily_totals_by_meter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected daily totals of every active meter for the first week of December 2024."""
+    return forecast_daily_totals(daily_totals_by_meter(spark, tables_dir), LAST_KNOWN_DATE)
+
+
 # --- exports -----------------------------------------------------------------
 
 
