@@ -17,7 +17,7 @@ class Prefixes:
     """
 
     #: Prefixes remembered; the memory is emptied when full.
-    MOST = 1_000_000
+    MOST = 400_000
 
     def __init__(self, ranks: dict, empty: str | bytes):
         self.ranks, self.empty = ranks, empty

@@ -52,7 +52,7 @@ def read_pieces(path: str) -> tuple[dict[str, tuple[int, int]], list[int]]:
 
 class PieceEncoder:
     #: Distinct words whose ids are remembered; the memory is emptied when full.
-    MOST_WORDS = 500_000
+    MOST_WORDS = 300_000
 
     def __init__(self, pieces: dict[str, tuple[int, int]], in_bytes: list[int]):
         self.pieces, self.in_bytes = pieces, in_bytes
