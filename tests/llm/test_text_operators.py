@@ -127,3 +127,15 @@ def test_passages_shared_by_documents_are_found(documents):
         assert texts[r.doc_id].encode()[r.start : r.start + r.length].decode() in passage
         assert r.length > len(passage) / 2 and r.first_id == 0 and r.kept == (r.doc_id == 0)
     assert substring_dedup.repeated_passages(documents([])).count() == 0
+
+
+def test_every_passage_of_51_words_is_found():
+    """Compared by runs alone, which is what documents are joined on."""
+    rng = random.Random(7)
+    own = lambda n: " ".join("".join(rng.choice("abcdefghij") for _ in range(rng.randint(3, 9))) for _ in range(n))
+    runs = lambda data: {data[a:b] for a, b in zip(*map(np.ndarray.tolist, substring_dedup.run_bounds(data)))}
+    for _ in range(1500):
+        passage = own(51)
+        one, other = (f"{own(rng.randint(0, 40))} {passage} {own(rng.randint(0, 40))}".encode() for _ in range(2))
+        assert runs(one) & runs(other), passage
+    assert runs(b"ab" * 300) and not runs(b"") and not runs(b"x" * 149) and runs(b"x" * 150) == {b"x" * 150}

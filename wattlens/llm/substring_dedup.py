@@ -1,52 +1,79 @@
 """Passages that repeat across documents, by content-defined chunking.
 
-Texts are cut where a rolling hash of the last bytes says so. An insertion moves only the cuts
-next next to it, so a repeated passage has the same chunks wherever it stands. Runs of a few
-neighbouring chunks are compared by digest, since a single short chunk recurs by chance, and
-overlapping runs that other documents have too make up a passage. has the same chunks wherever it stands. Chunks are compared
-by digest, and neighbouring chunks that other documents have too make up a passage.
+Texts are cut where the rolling hash of a few bytes is the least among its neighbours, so a
+repeated passage is cut at equal places wherever it stands, and no stretch stays without a cut.
+From every cut a run of chunks reaches over the least length that counts as a repeat. Runs are
+compared by digest: what is reported as repeated stands in another document as it is, and no
+shared passage of ``least_bytes + 2 * (SPREAD - 1)`` bytes is missed.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattlens.llm.batches import map_texts, save
-from wattlens.llm.chunking import chunk_ends
+from wattlens.llm.chunking import REACH, gear_hashes
 
-#: Mean chunk length is two to this power, in bytes.
-MEAN_BITS = 5
-#: Neighbouring chunks that are compared together.
-NEIGHBOURS = 3
+#: Neighbouring hashes of which the least makes a cut; chunks are about half as long, in bytes.
+SPREAD = 40
 #: Bytes from which a repeated passage is reported; shared phrases are shorter.
 LEAST_BYTES = 150
 
 
-def chunk_runs(docs: DataFrame) -> DataFrame:
-    """Per run of neighbouring chunks: doc_id, number, start (in bytes of UTF-8), length and digest.
+def run_bounds(data: bytes, least_bytes: int = LEAST_BYTES) -> tuple[np.ndarray, np.ndarray]:
+    """Where the runs of a text start and end; a text shorter than ``least_bytes`` has none.
 
-    A text of fewer chunks is one run.
+    A run starts with the bytes hashed at a cut, or with the text, and ends with those of the
+    first cut that makes it long enough, or with the text.
     """
+    if len(data) < least_bytes:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    hashes = gear_hashes(np.frombuffer(data, dtype=np.uint8))[REACH - 1 :].astype(np.int64)
+    # Places break ties, so that the first of equal hashes is the least.
+    least, reach = hashes << 31 | np.arange(len(hashes)), 1
+    while reach < SPREAD and len(least) > 1:
+        step = min(reach, SPREAD - reach, len(least) - 1)
+        least, reach = np.minimum(least[:-step], least[step:]), reach + step
+    cuts = least & 0x7FFFFFFF
+    cuts = cuts[np.append(True, cuts[1:] != cuts[:-1])]
+    starts = np.append(0, cuts[cuts > 0])
+    starts = starts[starts + least_bytes <= len(data)]
+    stops = np.append(cuts[cuts + REACH < len(data)] + REACH, len(data))
+    ends = stops[np.searchsorted(stops, starts + least_bytes)]
+    if ends[-1] < len(data):
+        starts, ends = np.append(starts, starts[-1]), np.append(ends, len(data))
+    return starts, ends
+
+
+def chunk_runs(docs: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFrame:
+    """Per run of neighbouring chunks: digest, doc_id, start and end (in bytes of UTF-8)."""
 
     def work(ids, texts):
-        whole = [t.encode() for t in texts]
-        ends = chunk_ends(whole, MEAN_BITS)
-        out = {name: [] for name in ("number", "start", "length", "digest")}
-        for i, data in enumerate(whole):
-            starts = np.append(0, ends[i][:-1])[: max(1, len(ends[i]) - NEIGHBOURS + 1)]
-            cuts = ends[i] = ends[i][NEIGHBOURS - 1 :] if len(ends[i]) >= NEIGHBOURS else ends[i][-1:]
-            starts = starts[: len(cuts)]
-            out["number"].append(np.arange(len(cuts)))
-            out["start"].append(starts)
-            out["length"].append(cuts - starts)
-            out["digest"].append(np.array([xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(starts.tolist(), cuts.tolist())], dtype=np.uint64).view(np.int64))
-        owners = np.repeat(np.arange(len(whole)), [len(cuts) for cuts in ends])
-        return {"doc_id": ids.take(owners)} | {name: np.concatenate(parts) if parts else [] for name, parts in out.items()}
-
-    return map_texts(docs, work, "doc_id long, number int, start int, length int, digest long")
+        digests, bounds = [], []
+        for data in map(str.encode, texts):
+            starts, ends = run_bounds(data, least_bytes)
+            bounds.append((starts, ends))
+            digests += [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
+        return {
+            "doc_id": ids.take(np.repeat(np.arange(len(texts)), [len(starts) for starts, _ in bounds])),
+            "digest": np.array(digests, dtype=np.uint64).view(np.int64),
+            "start": np.concatenate([np.empty(0, np.int64), *(starts for starts, _ in bounds)]),
+            "end": np.concatenate([np.empty(0, np.int64), *(ends for _, ends in bounds)]),
+        }
+
+    return map_texts(docs, work, "doc_id long, digest long, start int, end int")
+
+
+def parts_by_first(starts: np.ndarray, ends: np.ndarray, firsts: np.ndarray) -> list[tuple[int, int, int]]:
+    """Start, length and smallest first_id of the stretches that runs cover."""
+    order = np.argsort(starts, kind="stable")
+    starts, ends, firsts = starts[order], np.maximum.accumulate(ends[order]), firsts[order]
+    new = np.flatnonzero(np.append(True, starts[1:] > ends[:-1]))
+    lengths = ends[np.append(new[1:], len(ends)) - 1] - starts[new]
+    return list(zip(starts[new].tolist(), lengths.tolist(), np.minimum.reduceat(firsts, new).tolist()))
 
 
 def repeated_passages(docs: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFrame:
@@ -56,14 +83,24 @@ def repeated_passages(docs: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFr
     without such passages, null and empty texts have no row. Repeats within one document and
     repeated rows of one doc_id do not count as other documents.
     """
-    chunks = chunk_runs(docs)
-    seen = chunks.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    runs = chunk_runs(docs, least_bytes)
+    seen = runs.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     # Written, so that the join can split a digest that very many documents share over tasks.
     shared = save(seen.filter("first_id != last_id").select("digest", "first_id"), "shared-chunks")
-    found = chunks.join(shared, "digest").select("doc_id", "number", "start", "length", "first_id").distinct()
-    run = F.col("number") - F.row_number().over(Window.partitionBy("doc_id").orderBy("number"))
-    passages = found.withColumn("run", run).groupBy("doc_id", "run").agg(
-        F.min("start").alias("start"), (F.max(F.col("start") + F.col("length")) - F.min("start")).alias("length"), F.min("first_id").alias("first_id")
-    )
-    kept = (F.col("doc_id") == F.col("first_id")).alias("kept")
-    return passages.filter(F.col("length") >= least_bytes).select("doc_id", "start", "length", "first_id", kept)
+    place = F.struct("start", "end", "first_id")
+    found = runs.join(shared, "digest").groupBy("doc_id").agg(F.collect_list(place).alias("runs"))
+
+    def split(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            runs, out = batch.column(1), []
+            for doc_id, places in zip(batch.column(0).to_pylist(), runs):
+                starts, ends, firsts = (places.values.field(i).to_numpy().astype(np.int64) for i in range(3))
+                out += [(doc_id, *part) for part in parts_by_first(starts, ends, firsts)]
+            columns = zip(*out) if out else [[]] * 4
+            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["doc_id", "start", "length", "first_id"])
+
+    parts = found.mapInArrow(split, "doc_id long, start int, length int, first_id long")
+    return parts.select("*", (F.col("doc_id") == F.col("first_id")).alias("kept"))
