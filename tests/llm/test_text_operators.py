@@ -139,3 +139,20 @@ def test_every_passage_of_51_words_is_found():
         one, other = (f"{own(rng.randint(0, 40))} {passage} {own(rng.randint(0, 40))}".encode() for _ in range(2))
         assert runs(one) & runs(other), passage
     assert runs(b"ab" * 300) and not runs(b"") and not runs(b"x" * 149) and runs(b"x" * 150) == {b"x" * 150}
+
+
+def test_text_shared_by_later_documents_only_is_kept_once(documents):
+    rng = random.Random(8)
+    own = lambda n: " ".join("".join(rng.choice("abcdefghij") for _ in range(rng.randint(3, 9))) for _ in range(n))
+    licence, notice = own(60), own(60)
+    copied = f"{own(200)} {licence} {own(150)} {notice} {own(80)}"
+    texts = [f"{own(50)} {licence} {own(50)}", f"{notice} {own(90)}", copied, copied, copied]
+    rows = substring_dedup.repeated_passages(documents(texts)).collect()
+    for i in (2, 3, 4):
+        parts = sorted((r.start, r.length, r.first_id) for r in rows if r.doc_id == i)
+        assert [first for _, _, first in parts] == [2, 0, 2, 1, 2]
+        assert sum(n for _, n, _ in parts) == len(copied) and parts[0][0] == 0
+        for start, length, first in parts:
+            assert copied[start : start + length] in texts[first]
+    assert all(r.kept == (r.doc_id == r.first_id) for r in rows)
+    assert {r.first_id for r in rows if r.kept} == {0, 1, 2}

@@ -68,20 +68,27 @@ def chunk_runs(docs: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFrame:
 
 
 def parts_by_first(starts: np.ndarray, ends: np.ndarray, firsts: np.ndarray) -> list[tuple[int, int, int]]:
-    """Start, length and smallest first_id of the stretches that runs cover."""
-    order = np.argsort(starts, kind="stable")
-    starts, ends, firsts = starts[order], np.maximum.accumulate(ends[order]), firsts[order]
-    new = np.flatnonzero(np.append(True, starts[1:] > ends[:-1]))
-    lengths = ends[np.append(new[1:], len(ends)) - 1] - starts[new]
-    return list(zip(starts[new].tolist(), lengths.tolist(), np.minimum.reduceat(firsts, new).tolist()))
+    """Start, length and first_id of the parts that runs cover; each byte has the smallest first_id of its runs."""
+    points = np.unique(np.concatenate([starts, ends]))
+    least = np.zeros(len(points), dtype=np.int64)
+    covered = np.zeros(len(points), dtype=bool)
+    order = np.argsort(-firsts, kind="stable")
+    for a, b, first in zip(np.searchsorted(points, starts[order]).tolist(), np.searchsorted(points, ends[order]).tolist(), firsts[order].tolist()):
+        least[a:b] = first
+        covered[a:b] = True
+    new = np.flatnonzero(np.append(True, (least[1:] != least[:-1]) | (covered[1:] != covered[:-1])))
+    # The last point is never covered, so every covered part has a next one.
+    return [(int(points[a]), int(points[b] - points[a]), int(least[a])) for a, b in zip(new[:-1], new[1:]) if covered[a]]
 
 
 def repeated_passages(docs: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFrame:
-    """Per repeated passage: doc_id, start, length (in bytes), first_id and kept.
+    """Per part of a repeated passage: doc_id, start, length (in bytes), first_id and kept.
 
-    first_id is the smallest doc_id that has a part of the passage; there it is kept. Documents
-    without such passages, null and empty texts have no row. Repeats within one document and
-    repeated rows of one doc_id do not count as other documents.
+    A passage is split wherever the smallest doc_id that has its text changes, so parts can be
+    shorter than ``least_bytes``. The text is kept in that document, first_id, and whatever is not
+    kept in one document is kept in another. Documents without such passages, null and empty texts
+    have no row. Repeats within one document and repeated rows of one doc_id do not count as other
+    documents.
     """
     runs = chunk_runs(docs, least_bytes)
     seen = runs.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
