@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import pytest
@@ -63,6 +64,18 @@ def test_text_unlike_the_trusted_documents_is_rejected(spark, documents):
     assert quality_rules.keep_good(docs, trusted).columns == docs.columns
 
 
+def test_ordinary_words_in_no_ordinary_order_are_rejected(spark, documents):
+    """The stuttered texts are made up for the test."""
+    rng = random.Random(1)
+    words = [f"word{i}" for i in range(60)]
+    good = [" ".join(w for _ in range(50) for w in rng.sample(words, 40)) for _ in range(320)]
+    stuttered = [" ".join(w for w in rng.sample(words, 30) for _ in range(6)) for _ in range(5)]
+    trusted = spark.range(300).withColumnRenamed("id", "trusted_id")
+    rows = quality_rules.judge_quality(documents(good + stuttered), trusted).collect()
+    assert not any(r.base_failed for r in rows) and all(r.score > -0.3 for r in rows)
+    assert {r.doc_id for r in rows if r.kept} == set(range(320))
+
+
 def test_no_documents(documents, no_trusted):
     assert quality_rules.judge_quality(documents([]), no_trusted).count() == 0
     assert quality_rules.keep_good(documents([]), no_trusted).count() == 0
