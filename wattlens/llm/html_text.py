@@ -4,7 +4,8 @@ Each element's density is its number of characters per tag, lowered by the share
 that lies in links. The element whose children have the largest sum of densities holds the
 main text. The least density on the way from it up to the body is the threshold from which
 other parts of the page count as main text too. Menus, footers, adverts, forms and the like
-are told by their tags and class names and take no part.
+are told by their tags and class names and take no part, unless a class name stands on an
+element with most of the page's text outside links: that one is judged by its density.
 """
 
 from __future__ import annotations
@@ -24,17 +25,21 @@ _TAG = re.compile(
     r"""<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*)>""",
     re.IGNORECASE | re.DOTALL,
 )
-_MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+_MARKS = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
 #: Formatting within a line; these tags neither break text nor count.
 INLINE = frozenset("abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 OUTSIDE = frozenset("aside button dialog footer form head input menu nav".split())
-#: Words in class, id or role that mark parts outside the main text.
+#: Names in class, id or role that mark parts outside the main text, also several in one name, such as cookie-notice.
 OUTSIDE_MARKS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer gdpr login menu "
     "modal nav navbar navigation newsletter notice popup promo related replies respond share sharing sidebar signup social sponsor sponsored subscribe widget".split()
 )
+#: Words that change nothing in such a name, as in comment-list or site-footer.
+NEUTRAL = frozenset("area bar block box button buttons container form item items links list main post posts primary secondary section site thread top bottom wrap wrapper".split())
+#: Marks of readers' comments, which are no main text even where they are longer than it.
+COMMENT_MARKS = frozenset("comment comments disqus replies respond".split())
 #: An open element that ends where another of these begins.
 CLOSED_BY = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"},
@@ -45,12 +50,12 @@ NOT_IN_P = frozenset(
 
 
 class Element:
-    __slots__ = ("tag", "parent", "number", "last", "chars", "link_chars", "tags", "links", "sum", "density", "best", "outside")
+    __slots__ = ("tag", "parent", "number", "last", "chars", "link_chars", "tags", "links", "sum", "density", "best", "outside", "marked")
 
     def __init__(self, tag: str, parent: Element | None, number: int, outside: bool):
         self.tag, self.parent, self.number, self.last, self.outside = tag, parent, number, number, outside
         self.chars = self.link_chars = self.tags = self.links = 0
-        self.sum, self.density, self.best = 0.0, 0.0, self
+        self.sum, self.density, self.best, self.marked = 0.0, 0.0, self, False
 
 
 def main_text(html: str) -> str:
@@ -131,23 +136,48 @@ def _parse(html: str) -> tuple[list[Element], list[tuple[Element, str, int]]]:
         if tag in VOID:
             here.tags += 1
             continue
-        here = Element(tag, here, len(elements), here.outside or _is_outside(tag, match[4], here))
+        marks = _marks(tag, match[4])
+        here = Element(tag, here, len(elements), here.outside or _is_outside(tag, here) or not COMMENT_MARKS.isdisjoint(marks))
+        here.marked = bool(marks)
         elements.append(here)
     add(html[done:])
     end_line()
-    return elements, lines
+    _leave_out_marked(elements, lines)
+    return elements, [line for line in lines if not line[0].outside]
 
 
-def _is_outside(tag: str, attributes: str, parent: Element) -> bool:
+def _leave_out_marked(elements: list[Element], lines: list[tuple[Element, str, int]]) -> None:
+    """Put marked elements outside, with all in them, but for those with most of the page's unlinked text."""
+    unlinked = [0] * len(elements)
+    for element, text, linked in lines:
+        unlinked[element.number] += len(text) - linked
+    for element in reversed(elements[1:]):
+        unlinked[element.parent.number] += unlinked[element.number]
+    for element in elements[1:]:
+        element.outside |= element.parent.outside or (element.marked and 2 * unlinked[element.number] <= unlinked[0])
+
+
+def _is_outside(tag: str, parent: Element) -> bool:
     if tag in OUTSIDE:
         return True
     if tag == "header":
         while parent and parent.tag not in ("article", "main"):
             parent = parent.parent
         return parent is None
+    return False
+
+
+def _marks(tag: str, attributes: str) -> set[str]:
+    """The marks in an element's names; a name with any other word, such as has-sidebar, marks nothing."""
+    found: set[str] = set()
     if tag in ("article", "main") or "=" not in attributes:
-        return False
-    return any(not OUTSIDE_MARKS.isdisjoint(re.split(r"[^a-z]+", "".join(m.groups("")).lower())) for m in _MARKS.finditer(attributes))
+        return found
+    for match in _MARKS.finditer(attributes):
+        for name in "".join(match.groups("")).lower().split():
+            words = set(re.findall(r"[^\W\d_]+", name))
+            if words <= OUTSIDE_MARKS | NEUTRAL:
+                found |= words & OUTSIDE_MARKS
+    return found
 
 
 def _weigh(elements: list[Element], lines: list[tuple[Element, str, int]]) -> None:
