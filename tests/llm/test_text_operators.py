@@ -106,13 +106,15 @@ def test_main_text_without_the_parts_around_it(spark):
     assert all(r.n_chars == len(r.text) and r.url == f"http://{r.page_id}" for r in rows.values())
 
 
-def test_wrappers_do_not_hide_the_main_text():
+def test_wrappers_and_icons_do_not_hide_the_main_text():
     """The pages are made up for the test."""
     story = [f"Paragraph {i} tells of a long and quiet day in the rain." for i in range(6)]
     body = "".join(f"<p>{line}</p>" for line in story)
     side = "<div class='sidebar'><p>Our shop has umbrellas.</p></div><div id='comment-list'><p>I like this.</p></div>"
     for names in ("content has-sidebar", "elementor-widget elementor-widget-theme-post-content", "post comments-open", "widget", "sidebar-container"):
         assert html_text.main_text(f"<body><div class='{names}'>{body}{side}</div></body>").split("\n") == story, names
+    for icon in ("<svg class='i'/>", "<svg/>", '<svg viewBox="0 0 1 1" />', "<svg class='i'><path d='M0'/><text>no</text></svg>"):
+        assert html_text.main_text(f"<body><div>{icon}{body}</div></body>").split("\n") == story, icon
     long_comments = "<div class='comments'>" + "<p>I like this long story about the rain very much indeed.</p>" * 20 + "</div>"
     assert html_text.main_text(f"<body><div>{body}</div>{long_comments}</body>").split("\n") == story
 

@@ -21,6 +21,7 @@ from wattlens.llm.batches import map_texts
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>|"
+    r"""<svg(?=[\s/])(?:[^>"']++|"[^"]*+"|'[^']*+')*+(?<=/)>|"""
     r"<(script|style|title|textarea|noscript|template|svg|iframe|select)\b(?:.*?</\1\s*>|.*\Z)|"
     r"""<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*)>""",
     re.IGNORECASE | re.DOTALL,
