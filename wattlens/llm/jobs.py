@@ -14,6 +14,7 @@ from wattlens.llm import (
     piece_encoding,
     quality_rules,
     simhash_dedup,
+    source_mixing,
     substring_dedup,
     token_counts,
 )
@@ -75,3 +76,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document as ids of the piece model."""
     return piece_encoding.encode_documents(read_table(spark, tables_dir, "documents"))
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Say how many words of every document a mix of all sources takes."""
+    return source_mixing.mix_sources(read_table(spark, tables_dir, "documents"))
