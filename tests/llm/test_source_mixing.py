@@ -38,7 +38,7 @@ def targets(sizes, weights=(5, 2, 1), most=3):
         left -= sum(most * sizes[s] for s in above)
 
 
-@pytest.mark.parametrize("documents_in_shard", [200_000, 6])
+@pytest.mark.parametrize("documents_in_shard", [5_000, 6])
 def test_mix(mixable, documents_in_shard):
     draw = random.Random(8)
     names = ["b", "a", "é", "Z", "", None, "small", "tiny"]

@@ -23,7 +23,7 @@ WEIGHTS = (5, 2, 1)
 #: How often a source's text may be repeated.
 MOST_REPEATS = 3
 BLOCK_WORDS = 64
-DOCUMENTS_IN_SHARD = 200_000
+DOCUMENTS_IN_SHARD = 5_000
 SEED = 42
 
 
