@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from html import unescape
 
 import numpy as np
 import sentencepiece
@@ -119,6 +120,37 @@ def test_wrappers_and_icons_do_not_hide_the_main_text():
     assert html_text.main_text(f"<body><div>{body}</div>{long_comments}</body>").split("\n") == story
 
 
+def test_adverts_longer_than_the_article_stay_out():
+    """The pages are made up for the test."""
+    advert = "<p>Buy our very good umbrellas today, they keep the rain off all day long.</p>" * 9
+    for names in ("ad", "widget", "cookie-notice", "sidebar", "promo-box"):
+        assert html_text.main_text(f"<body><div class='{names}'>{advert}</div><article><h1>Rain</h1><p>It rained.</article></body>") == "Rain\nIt rained.", names
+    assert html_text.main_text(f"<body><div class=ad>{advert}</div><div><h1>Rain</h1><p>It rained.</p></div></body>") == "Rain\nIt rained."
+
+
+def test_headings_and_short_sections_are_kept():
+    """The pages are made up for the test."""
+    long = "<p>This paragraph tells of a long and quiet day in the rain, and of the night.</p>" * 4
+    sections = f"<h1>Rain</h1><section><h2>Day</h2>{long}</section><section><h2>Night</h2><p>Dark.</p></section><section><h2>End</h2><ul><li>Bye.</ul></section>"
+    menu = "<div><ul><li><a href=x>One</a><li><a href=y>Two</a></ul></div>"
+    expected = ["Rain", "Day", *[re.sub("<.*?>", "", long[: len(long) // 4])] * 4, "Night", "Dark.", "End", "Bye."]
+    for page in ("<main>{}</main>", "<article>{}</article>", "<main><div><article>{}</article></div></main>", "<div class=content>{}</div>"):
+        assert html_text.main_text(f"<body><nav><a href=x>Home</a></nav>{menu}{page.format(sections)}{menu}</body>").split("\n") == expected, page
+    assert html_text.main_text(f"<body><h1>Rain</h1>{menu}<div><h2>Day</h2>{long}</div></body>").split("\n") == expected[:6]
+    assert html_text.main_text(f"<main><h1>Rain</h1><article><h2>Day</h2>{long}</article>{menu}</main>").split("\n") == expected[:6]
+
+
+def test_texts_of_the_pages_are_their_articles(spark, data_root):
+    """Every page of the tables holds its text in one article, whose blocks plain patterns can cut out."""
+    pages = spark.read.parquet(f"{data_root}/sf0.01/pages.parquet")
+    found = {row["page_id"]: row["text"] for row in html_text.extract_text(pages).collect()}
+    for page in pages.collect():
+        article = re.search("<article>(.*)</article>", page["html"] or "", re.DOTALL)
+        blocks = re.split("</?(?:h1|p|ul|li)>", article[1]) if article else []
+        lines = (" ".join(unescape(re.sub("<[^>]+>", "", block.replace("<br>", " "))).split()) for block in blocks)
+        assert found[page["page_id"]] == "\n".join(filter(None, lines)), page["page_id"]
+
+
 def test_pieces_equal_the_library_and_decode_to_the_text(documents):
     model = sentencepiece.SentencePieceProcessor(model_file=piece_encoding.model_path())
     rng = random.Random(5)

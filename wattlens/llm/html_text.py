@@ -2,10 +2,11 @@
 
 Each element's density is its number of characters per tag, lowered by the share of its text
 that lies in links. The element whose children have the largest sum of densities holds the
-main text. The least density on the way from it up to the body is the threshold from which
-other parts of the page count as main text too. Menus, footers, adverts, forms and the like
-are told by their tags and class names and take no part, unless a class name stands on an
-element with most of the page's text outside links: that one is judged by its density.
+main text. If it is part of an article or main element, all of that counts, short sections and
+headings too. Else the least density on the way from it up to the body is the threshold from
+which other parts of the page count as main text, and so does the page's title before it. Menus,
+footers, adverts, forms and the like are told by their tags and class names and take no part.
+Only names of page layout, such as widget, can also stand around the main text.
 """
 
 from __future__ import annotations
@@ -39,8 +40,8 @@ OUTSIDE_MARKS = frozenset(
 )
 #: Words that change nothing in such a name, as in comment-list or site-footer.
 NEUTRAL = frozenset("area bar block box button buttons container form item items links list main post posts primary secondary section site thread top bottom wrap wrapper".split())
-#: Marks of readers' comments, which are no main text even where they are longer than it.
-COMMENT_MARKS = frozenset("comment comments disqus replies respond".split())
+#: Marks that mean nothing on an element around most of the page's text, if no article or main element stands outside it.
+LAYOUT_MARKS = frozenset(("sidebar", "widget"))
 #: An open element that ends where another of these begins.
 CLOSED_BY = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"},
@@ -51,12 +52,13 @@ NOT_IN_P = frozenset(
 
 
 class Element:
-    __slots__ = ("tag", "parent", "number", "last", "chars", "link_chars", "tags", "links", "sum", "density", "best", "outside", "marked")
+    __slots__ = ("tag", "parent", "number", "last", "chars", "link_chars", "tags", "links", "sum", "density", "best", "outside", "marked", "told")
 
     def __init__(self, tag: str, parent: Element | None, number: int, outside: bool):
         self.tag, self.parent, self.number, self.last, self.outside = tag, parent, number, number, outside
         self.chars = self.link_chars = self.tags = self.links = 0
         self.sum, self.density, self.best, self.marked = 0.0, 0.0, self, False
+        self.told = tag in ("article", "main") or (parent is not None and parent.told)
 
 
 def main_text(html: str) -> str:
@@ -66,10 +68,17 @@ def main_text(html: str) -> str:
         return ""
     _weigh(elements, lines)
     top = elements[0].best
-    threshold, on_way = top.density, top
-    while on_way := on_way.parent:
-        threshold = min(threshold, on_way.density)
-    chosen = {x.best for x in elements if not x.outside and x.chars and x.density >= threshold}
+    around = [top]
+    while around[-1].parent:
+        around.append(around[-1].parent)
+    articles, mains = ([x for x in around if x.tag == tag] for tag in ("article", "main"))
+    if articles or mains:
+        chosen = {(articles or mains)[-1]}
+    else:
+        threshold = min(x.density for x in around)
+        chosen = {top} | {x.best for x in elements if not x.outside and x.chars and x.density >= threshold}
+    if not articles or mains:
+        chosen |= _title_and_beside(elements, lines, around, (mains or around)[-1])
     spans = sorted((x.number, x.last) for x in chosen)
     kept, at, end = [], 0, -1
     for element, text, _ in lines:
@@ -80,6 +89,16 @@ def main_text(html: str) -> str:
     return "\n".join(kept)
 
 
+def _title_and_beside(elements: list[Element], lines: list[tuple[Element, str, int]], around: list[Element], within: Element) -> set[Element]:
+    """The last h1 before the main text, if that has none, and what else stands in the element around both but for lists of links."""
+    titles = [x for x, _, _ in lines if x.tag == "h1" and within.number <= x.number <= around[0].last]
+    if not titles or titles[-1].number >= around[0].number:
+        return set()
+    way = around[1 : 1 + next(i for i, x in enumerate(around) if x.number < titles[-1].number)]
+    beside = () if way[-1] is within else (x for x in elements if x.parent in way and not x.outside and x.chars and 2 * x.link_chars <= x.chars)
+    return {titles[-1], *beside}
+
+
 def _parse(html: str) -> tuple[list[Element], list[tuple[Element, str, int]]]:
     """The elements in page order, and the lines with their element and their characters in links."""
     here = Element("body", None, 0, False)
@@ -138,7 +157,7 @@ def _parse(html: str) -> tuple[list[Element], list[tuple[Element, str, int]]]:
             here.tags += 1
             continue
         marks = _marks(tag, match[4])
-        here = Element(tag, here, len(elements), here.outside or _is_outside(tag, here) or not COMMENT_MARKS.isdisjoint(marks))
+        here = Element(tag, here, len(elements), here.outside or _is_outside(tag, here) or not marks <= LAYOUT_MARKS)
         here.marked = bool(marks)
         elements.append(here)
     add(html[done:])
@@ -148,14 +167,17 @@ def _parse(html: str) -> tuple[list[Element], list[tuple[Element, str, int]]]:
 
 
 def _leave_out_marked(elements: list[Element], lines: list[tuple[Element, str, int]]) -> None:
-    """Put marked elements outside, with all in them, but for those with most of the page's unlinked text."""
-    unlinked = [0] * len(elements)
+    """Put elements with layout marks outside, but for those around most of the page's unlinked text and all its articles."""
+    unlinked, told = [0] * len(elements), [0] * len(elements)
     for element, text, linked in lines:
         unlinked[element.number] += len(text) - linked
+        told[element.number] += len(text) * element.told
     for element in reversed(elements[1:]):
         unlinked[element.parent.number] += unlinked[element.number]
+        told[element.parent.number] += told[element.number]
     for element in elements[1:]:
-        element.outside |= element.parent.outside or (element.marked and 2 * unlinked[element.number] <= unlinked[0])
+        around = 2 * unlinked[element.number] > unlinked[0] and told[element.number] == told[0]
+        element.outside |= element.parent.outside or (element.marked and not around)
 
 
 def _is_outside(tag: str, parent: Element) -> bool:
