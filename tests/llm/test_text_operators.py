@@ -201,3 +201,22 @@ def test_text_shared_by_later_documents_only_is_kept_once(documents):
             assert copied[start : start + length] in texts[first]
     assert all(r.kept == (r.doc_id == r.first_id) for r in rows)
     assert {r.first_id for r in rows if r.kept} == {0, 1, 2}
+
+
+def test_passages_of_real_documents_stand_where_they_are_said_to(spark, tiny):
+    """All shared passages of 51 words, found by comparing them word by word, against the reported parts."""
+    texts = {row["doc_id"]: (row["text"] or "").encode() for row in spark.read.parquet(f"{tiny}/documents.parquet").collect()}
+    parts, owners, windows = {}, {}, []
+    for row in substring_dedup.repeated_passages(spark.read.parquet(f"{tiny}/documents.parquet")).collect():
+        text = texts[row["doc_id"]][row["start"] : row["start"] + row["length"]]
+        assert text in texts[row["first_id"]] and row["kept"] == (row["doc_id"] == row["first_id"])
+        parts.setdefault(row["doc_id"], []).append((row["start"], row["start"] + row["length"]))
+    for doc_id, text in texts.items():
+        words = [m.span() for m in re.finditer(rb"\S+", text)]
+        for (start, _), (_, end) in zip(words, words[50:]):
+            owners.setdefault(text[start:end], set()).add(doc_id)
+            windows.append((doc_id, start, end))
+    shared = [w for w in windows if len(owners[texts[w[0]][w[1] : w[2]]]) > 1 and w[2] - w[1] >= 228]
+    assert len(shared) > 1000
+    for doc_id, start, end in shared:
+        assert any(a < end and start < b for a, b in parts.get(doc_id, ())), (doc_id, start)

@@ -3,7 +3,7 @@
 Texts are cut where the rolling hash of a few bytes is the least among its neighbours, so a
 repeated passage is cut at equal places wherever it stands, and no stretch stays without a cut.
 From every cut a run of chunks reaches over the least length that counts as a repeat. Runs are
-compared by digest: what is reported as repeated stands in another document as it is, and no
+compared by digests of 128 bits: what is reported as repeated stands in another document as it is, and no
 shared passage of ``least_bytes + 2 * (SPREAD - 1)`` bytes is missed.
 """
 
@@ -21,6 +21,7 @@ from wattlens.llm.chunking import REACH, gear_hashes
 SPREAD = 40
 #: Bytes from which a repeated passage is reported; shared phrases are shorter.
 LEAST_BYTES = 150
+DIGEST = ["digest", "digest2"]
 
 
 def run_bounds(data: bytes, least_bytes: int = LEAST_BYTES) -> tuple[np.ndarray, np.ndarray]:
@@ -49,22 +50,24 @@ def run_bounds(data: bytes, least_bytes: int = LEAST_BYTES) -> tuple[np.ndarray,
 
 
 def chunk_runs(docs: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFrame:
-    """Per run of neighbouring chunks: digest, doc_id, start and end (in bytes of UTF-8)."""
+    """Per run of neighbouring chunks: doc_id, both halves of its digest, start and end (in bytes of UTF-8)."""
 
     def work(ids, texts):
         digests, bounds = [], []
         for data in map(str.encode, texts):
             starts, ends = run_bounds(data, least_bytes)
             bounds.append((starts, ends))
-            digests += [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
+            digests += [xxhash.xxh3_128_digest(data[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
+        halves = np.frombuffer(b"".join(digests), dtype=np.int64).reshape(-1, 2)
         return {
             "doc_id": ids.take(np.repeat(np.arange(len(texts)), [len(starts) for starts, _ in bounds])),
-            "digest": np.array(digests, dtype=np.uint64).view(np.int64),
+            "digest": halves[:, 0],
+            "digest2": halves[:, 1],
             "start": np.concatenate([np.empty(0, np.int64), *(starts for starts, _ in bounds)]),
             "end": np.concatenate([np.empty(0, np.int64), *(ends for _, ends in bounds)]),
         }
 
-    return map_texts(docs, work, "doc_id long, digest long, start int, end int")
+    return map_texts(docs, work, "doc_id long, digest long, digest2 long, start int, end int")
 
 
 def parts_by_first(starts: np.ndarray, ends: np.ndarray, firsts: np.ndarray) -> list[tuple[int, int, int]]:
@@ -91,11 +94,11 @@ def repeated_passages(docs: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFr
     documents.
     """
     runs = chunk_runs(docs, least_bytes)
-    seen = runs.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    seen = runs.groupBy(*DIGEST).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     # Written, so that the join can split a digest that very many documents share over tasks.
-    shared = save(seen.filter("first_id != last_id").select("digest", "first_id"), "shared-chunks")
+    shared = save(seen.filter("first_id != last_id").select(*DIGEST, "first_id"), "shared-chunks")
     place = F.struct("start", "end", "first_id")
-    found = runs.join(shared, "digest").groupBy("doc_id").agg(F.collect_list(place).alias("runs"))
+    found = runs.join(shared, DIGEST).groupBy("doc_id").agg(F.collect_list(place).alias("runs"))
 
     def split(batches):
         import pyarrow as pa
