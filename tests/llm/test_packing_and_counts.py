@@ -17,6 +17,8 @@ TEXTS = [
     "é日本 \N{GRINNING FACE}\xa0²!", "word " * 3000, "\n" * 50, "x" * 3000, "the cat sat", "the cat sat",
 ]
 
+SHORT = [t for t in TEXTS if len(t or "") < 60]
+
 
 @pytest.fixture(scope="module")
 def library():
@@ -29,13 +31,17 @@ def test_counts_equal_the_library(documents, library):
         text = TEXTS[r.doc_id] or ""
         n = len(library(text))
         assert (r.n_bytes, r.n_tokens, r.over_limit) == (len(text.encode()), n, n > 512)
+        assert n > 512 or r.n_chars_within == len(text)
+    for limit in (0, 1, 3):
+        for r in token_counts.token_counts(documents(SHORT), limit=limit).collect():
+            text = SHORT[r.doc_id] or ""
+            assert r.n_chars_within == max(i for i in range(len(text) + 1) if len(library(text[:i])) <= limit), (text, limit)
 
 
 def test_every_prefix_is_counted_exactly(documents, library):
-    texts = [t for t in TEXTS if len(t or "") < 60]
-    counts = token_counts.prefix_counts(documents(texts))
+    counts = token_counts.prefix_counts(documents(SHORT))
     for r in counts.collect():
-        text = texts[r.doc_id] or ""
+        text = SHORT[r.doc_id] or ""
         assert r.prefix_counts == [len(library(text[:i])) for i in range(len(text) + 1)]
     column = counts["prefix_counts"]
     for r in counts.select("*", token_counts.tokens_of_prefix(column, 5).alias("of_five"), token_counts.longest_prefix_within(column, 3).alias("fits")).collect():

@@ -55,6 +55,7 @@ class PrefixCounter:
         self.special = regex.compile("|".join(map(regex.escape, special))) if special else None
         self.split = regex.compile(SPLIT)
         self.totals: dict[str, int] = {}
+        self.longest = max(map(len, [*ranks, *special]), default=1)
 
     def count(self, text: str) -> int:
         """The number of tokens of a whole text."""
@@ -74,6 +75,25 @@ class PrefixCounter:
             n += found
         return n
 
+    def longest_within(self, text: str, budget: int) -> int:
+        """The number of characters of the longest prefix of at most ``budget`` tokens."""
+        start, used = 0, 0
+        if not (_ODD_SPACES.search(text) or (self.special and self.special.search(text))):
+            # Whole words are looked up; only the word that goes over the budget needs its own prefixes.
+            while start < len(text):
+                end = text.find(" ", start + 1)
+                end = end if end >= 0 else len(text)
+                word = text[start:end]
+                n = self.totals.get(word[1:]) if start else None
+                n = self._count_pieces(word) if n is None else n
+                if used + n > budget:
+                    break
+                start, used = end, used + n
+            text = text[: end if start < len(text) else start]
+        # No token covers more characters than the longest one has bytes.
+        counts = self.prefix_counts(text[start : start + (budget - used + 1) * self.longest])
+        return start + max(i for i, n in enumerate(counts) if used + n <= budget)
+
     def _count_pieces(self, text: str) -> int:
         return sum(self.prefixes.state(piece.encode())[1] for piece in self.split.findall(text))
 

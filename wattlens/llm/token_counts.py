@@ -25,14 +25,25 @@ def _counter(shared) -> PrefixCounter:
 
 
 def token_counts(docs: DataFrame, vocabulary: str | None = None, limit: int = LIMIT) -> DataFrame:
-    """Per row: doc_id, n_bytes, n_tokens, over_limit. A null text counts as empty, with no token."""
+    """Per row: doc_id, n_bytes, n_tokens, over_limit and n_chars_within, the longest prefix of at most ``limit`` tokens.
+
+    A null text counts as empty, with no token. Texts are not encoded again to be cut: prefixes are looked up in the
+    counts that their words' prefixes left behind.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary or vocabulary_path()))
 
     def work(ids, texts):
-        counts = [_counter(shared).count(t) for t in texts]
-        return {"doc_id": ids, "n_bytes": [len(t.encode()) for t in texts], "n_tokens": counts, "over_limit": [n > limit for n in counts]}
-
-    return map_texts(docs, work, "doc_id long, n_bytes long, n_tokens long, over_limit boolean")
+        counter = _counter(shared)
+        counts = [counter.count(t) for t in texts]
+        return {
+            "doc_id": ids,
+            "n_bytes": [len(t.encode()) for t in texts],
+            "n_tokens": counts,
+            "over_limit": [n > limit for n in counts],
+            "n_chars_within": [counter.longest_within(t, limit) if n > limit else len(t) for t, n in zip(texts, counts)],
+        }
+
+    return map_texts(docs, work, "doc_id long, n_bytes long, n_tokens long, over_limit boolean, n_chars_within long")
 
 
 def prefix_counts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
