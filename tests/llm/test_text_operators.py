@@ -158,6 +158,7 @@ def test_pieces_equal_the_library_and_decode_to_the_text(documents):
     texts = [None, "", " ", *("".join(rng.choice(parts) for _ in range(rng.randint(1, 12))) for _ in range(400))]
     encoded = piece_encoding.encode_documents(documents(texts))
     assert {r.doc_id: r.ids for r in encoded.collect()} == {i: model.encode(t or "") for i, t in enumerate(texts)}
+    assert all(r.restored for r in encoded.collect())
     assert {r.doc_id: r.text for r in piece_encoding.decode_documents(encoded).collect()} == {i: t or "" for i, t in enumerate(texts)}
 
 

@@ -31,7 +31,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count the tokens of every document and say which exceed the limit."""
+    """Count the tokens of every document, say which exceed the limit and where to cut those."""
     return token_counts.token_counts(read_table(spark, tables_dir, "documents"))
 
 
@@ -74,7 +74,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Encode every document as ids of the piece model."""
+    """Encode every document as ids of the piece model, and decode them to prove that nothing is lost."""
     return piece_encoding.encode_documents(read_table(spark, tables_dir, "documents"))
 
 

@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import os
 from array import array
+from collections.abc import Iterable
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -59,6 +61,7 @@ class PieceEncoder:
         self.prefixes = Prefixes({piece: rank for piece, (_, rank) in pieces.items()}, "")
         self.words: dict[str, bytes] = {}
         self.split = _WORD if any(map(_ACROSS.search, pieces)) else _SHORT_WORD
+        self.spelt = {i: piece.replace(SPACE, " ").encode() for piece, (i, _) in pieces.items()} | {i: bytes([b]) for b, i in enumerate(in_bytes)}
 
     def encode(self, text: str) -> np.ndarray:
         found, words = [], self.words
@@ -71,6 +74,10 @@ class PieceEncoder:
             found.append(ids)
         return np.frombuffer(b"".join(found), dtype=np.int32)
 
+    def decode(self, ids: Iterable[int]) -> str:
+        """The text of the ids, without the space that encoding puts before it; ids without text of their own add none."""
+        return b"".join([self.spelt.get(i, b"") for i in ids]).decode(errors="replace")[1:]
+
     def path(self, word: str) -> list[str]:
         """The pieces of one word, read back from the last piece of every prefix."""
         self.prefixes.state(word)
@@ -91,25 +98,27 @@ def _encoder(shared) -> PieceEncoder:
 
 
 def encode_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
-    """One row per row of ``docs``: doc_id, n_pieces and the ids; none for a null or empty text."""
+    """One row per row of ``docs``: doc_id, n_pieces, the ids, and whether decoding them gives the text again.
+
+    A null or empty text has no ids.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(read_pieces(model or model_path()))
 
     def work(ids, texts):
-        found = [_encoder(shared).encode(t) for t in texts]
-        return {"doc_id": ids, "n_pieces": list(map(len, found)), "ids": found}
+        encoder = _encoder(shared)
+        found = [encoder.encode(t) for t in texts]
+        restored = [encoder.decode(codes.tolist()) == t for codes, t in zip(found, texts)]
+        return {"doc_id": ids, "n_pieces": list(map(len, found)), "ids": found, "restored": restored}
 
-    return map_texts(docs, work, "doc_id long, n_pieces long, ids array<int>")
+    return map_texts(docs, work, "doc_id long, n_pieces long, ids array<int>, restored boolean")
 
 
 def decode_documents(encoded: DataFrame, model: str | None = None) -> DataFrame:
-    """doc_id and text for columns doc_id and ids; the inverse of ``encode_documents``.
+    """doc_id and text for columns doc_id and ids; the inverse of ``encode_documents``. Null ids give an empty text."""
+    shared = encoded.sparkSession.sparkContext.broadcast(read_pieces(model or model_path()))
 
-    Every id's bytes are looked up in a constant array, joined and read as UTF-8.
-    """
-    pieces, in_bytes = read_pieces(model or model_path())
-    spelt = {i: piece.replace(SPACE, " ").encode() for piece, (i, _) in pieces.items()} | {i: bytes([b]) for b, i in enumerate(in_bytes)}
-    table = ",".join(spelt.get(i, b"").hex() for i in range(max(spelt) + 1))
-    spelling = F.split(F.lit(table), ",")
-    codes = encoded.select("doc_id", F.coalesce("ids", F.array().cast("array<int>")).alias("ids"))
-    text = F.decode(F.unhex(F.array_join(F.transform("ids", lambda i: F.get(spelling, i)), "")), "UTF-8")
-    return codes.select("doc_id", F.substring(text, 2, 2**31 - 1).alias("text"))
+    @F.pandas_udf("string")
+    def text_of(ids: pd.Series) -> pd.Series:
+        return ids.map(lambda codes: "" if codes is None else _encoder(shared).decode(codes.tolist()))
+
+    return encoded.select("doc_id", text_of("ids").alias("text"))
