@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wattlens.functions.labels import minute_stamp, shortest
 from wattlens.operators import comparison, consumption, fleet, quality, ranges
-from wattlens.plans.incremental import IncrementalDailyTotals, IncrementalReadings, _write_batch
+from wattlens.plans.incremental import IncrementalFigures, IncrementalReadings, _write_batch
 from wattlens.sources import readings as rd
 from wattlens.sources import sinks
 from wattlens.sources.tables import read_raw_readings
@@ -26,22 +26,32 @@ def message(i, day=None):
     return (i, 1, day, "07:00-08:00", "1", f"2030-03-{i:02d} 08:01:00")
 
 
-@pytest.mark.parametrize("job_type", [IncrementalReadings, IncrementalDailyTotals])
+@pytest.mark.parametrize("job_type", [IncrementalReadings, IncrementalFigures])
 def test_a_stopped_batch_hides_no_later_readings(spark, tmp_path, job_type):
     job = job_type(spark, str(tmp_path))
     first, stopped = raw(spark, [message(1), message(2)]), raw(spark, [message(3), message(4)])
     job.merge(0, first)
     # The second batch stops before its marker, and is restarted with nothing but repeats.
-    path = job.seen_path if job_type is IncrementalDailyTotals else job.readings_path
+    path = job.seen_path if job_type is IncrementalFigures else job.readings_path
     _write_batch(rd.load_readings(stopped), path, 1)
     assert job.merge(1, first) and not job.merge(1, first)
     job.merge(2, stopped)
-    found = job.totals() if job_type is IncrementalDailyTotals else job.readings()
+    found = job.daily_totals() if job_type is IncrementalFigures else job.readings()
     assert sorted(r.reading_date.day for r in found.collect()) == [1, 2, 3, 4]
-    if job_type is IncrementalDailyTotals:
+    if job_type is IncrementalFigures:
         assert {r.readings for r in found.collect()} == {1}
 
 
+def test_batches_count_in_any_order(spark, tmp_path):
+    job = IncrementalFigures(spark, str(tmp_path))
+    assert job.daily_totals().count() == job.hourly_profile().count() == job.summary().count() == 0
+    for batch in (0, 2, 1):
+        assert job.merge(batch, raw(spark, [message(batch + 1), message(batch + 2)]))
+    assert {(r.reading_date.day, r.kwh, r.readings) for r in job.daily_totals().collect()} == {(day, 1.0, 1) for day in (1, 2, 3, 4)}
+    assert [tuple(r) for r in job.hourly_profile().collect()] == [(1, 7, "07:00", 1.0)]
+    assert [tuple(r) for r in job.summary().collect()] == [(1, 4.0, 1.0, "07:00", 1.0)]
+
+
 def test_values_that_would_change_are_quarantined(spark):
     values = ["1234567890123", "0.1234567", "000123456789012.1234560", "-0.5"]
     rows = raw(spark, [(i, 1, "2030-03-01", "07:00-08:00", v, "2030-03-01 09:00:00") for i, v in enumerate(values)])

@@ -75,7 +75,7 @@ def reading_rows(readings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _peak_candidate(sum_col: Column, values_col: Column, hour_col: Column) -> Column:
+def peak_candidate(sum_col: Column, values_col: Column, hour_col: Column) -> Column:
     """A struct that orders hours by mean, then earlier hour first; null without values."""
     mean = exact_ratio(sum_col, values_col)
     return F.when(values_col > 0, F.struct(mean.alias("mean"), (-hour_col).alias("neg_hour")))
@@ -113,7 +113,7 @@ def headline_aggregates(rows: DataFrame, by: Sequence[str] = (), in_range: Colum
         F.sum("s").alias("total"),
         F.count("day").alias("days"),
         F.sum("n").alias("readings"),
-        F.max(_peak_candidate(F.col("s"), F.col("v"), F.col("hour"))).alias("best"),
+        F.max(peak_candidate(F.col("s"), F.col("v"), F.col("hour"))).alias("best"),
     ]
     return parts.groupBy(*by).agg(*aggregates) if by else parts.agg(*aggregates)
 

@@ -7,7 +7,7 @@ Identical parameters under different request ids are answered separately.
 
 Figures over a request's range come from per-meter running totals (see
 :mod:`wattlens.operators.ranges`), so the cost of a request does not grow with
-the length of its range. Series with a row per date expand the range into dates.
+the length of its range. Series with a row per date meet the months of their range only.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from wattlens.functions.labels import (
 from wattlens.functions.numeric import exact_ratio, round_even, with_intensity
 from wattlens.functions.parsing import blank, parse_date
 from wattlens.operators import comparison, consumption, ranges
-from wattlens.operators.consumption import headline_columns
+from wattlens.operators.consumption import headline_columns, peak_candidate
 
 METER = ["meter_id"]
 VIEWS = ["summary", "hours", "days", "range", "coverage"]
@@ -82,12 +82,7 @@ def _headline(request_ranges: DataFrame, rollup: DataFrame, keys: list[str]) ->
         *keys, F.col("days").alias("days"), F.col("readings").alias("readings"), F.col("sum").alias("total")
     )
     hours = ranges.range_hours(request_ranges.select(*keys, *METER, "start_date", "end_date"), rollup, METER)
-    mean = exact_ratio(F.col("sum"), F.col("values"))
-    best = hours.groupBy(*keys).agg(
-        F.max(F.when(F.col("values") > 0, F.struct(mean.alias("mean"), (-F.col("hour")).alias("neg_hour")))).alias(
-            "best"
-        )
-    )
+    best = hours.groupBy(*keys).agg(F.max(peak_candidate(F.col("sum"), F.col("values"), F.col("hour"))).alias("best"))
     return days.join(best, keys, "left")
 
 

@@ -1 +1 @@
-"""Structured Streaming ingestion and continuously maintained aggregates."""
+"""Tables kept current by Structured Streaming."""
