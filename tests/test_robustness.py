@@ -133,3 +133,11 @@ def test_comparison_by_day_ignores_far_dates(spark):
     halves = spark.createDataFrame([(1, 1, "0204-01-05", "1117-01-01", "a"), (1, 2, "1117-01-02", "2030-03-03", "b")], "meter_id bigint, period int, s string, e string, label string")
     halves = halves.select("meter_id", "period", F.col("s").cast("date").alias("start_date"), F.col("e").cast("date").alias("end_date"), "label")
     assert [(r.day_index, r.p1_kwh, r.p2_kwh) for r in comparison.compare_by_day(rollup, halves, ["meter_id"]).orderBy("day_index").collect()] == [(1, 1.0, 1.0), (2, 0.0, 1.0)]
+
+
+def test_exported_records_keep_null_fields(spark, tmp_path):
+    table = spark.createDataFrame([(1, None, dt.date(2030, 3, 1), 0.5), (2, "x", None, None)], "id bigint, name string, day date, kwh double")
+    sinks.export_json(table, str(tmp_path / "out"))
+    lines = [line for file in (tmp_path / "out").glob("*.json") for line in file.read_text().splitlines()]
+    assert sorted(lines) == ['{"id":1,"name":null,"day":"2030-03-01","kwh":0.5}', '{"id":2,"name":"x","day":null,"kwh":null}']
+    assert sorted(map(tuple, sinks.read_json_export(spark, str(tmp_path / "out"), table).collect())) == sorted(map(tuple, table.collect()))

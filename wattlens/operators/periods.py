@@ -1,13 +1,11 @@
-"""Periods: the default half-against-half split and the dates a period covers.
+"""Periods: the default half-against-half split and the readings a period covers.
 
 A periods table has the grouping keys, ``period`` (1 or 2), inclusive bounds
 ``start_date`` and ``end_date`` and a display ``label``. A null bound means the
 period is unfiltered and covers every reading of its key.
 
-To assign readings to periods without a range join, each period is expanded into
-the dates it covers, clamped to the first and last date its key has readings;
-readings then meet periods through an equi-join on the key and the date. Work is
-proportional to the dates covered, never to pairs of rows sharing a key.
+Readings meet periods through an equi-join on the key and the calendar month, so a period
+is compared with the readings of its own months only, whatever its key's history.
 """
 
 from __future__ import annotations
@@ -64,9 +62,14 @@ def fixed_periods(spark, start1, end1, start2, end2) -> DataFrame:
 def rows_in_periods(periods: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows of each period's key whose ``reading_date`` lies in the period.
 
-    ``rows`` is a rollup with few rows per key and date. A missing bound is open and
-    reversed bounds cover nothing. No calendar is built, so a mistyped year costs nothing.
+    A missing bound is open and reversed bounds cover nothing. Each period gets a row per
+    month in which its key has rows; no calendar is built, so a mistyped year costs nothing.
     """
+    month = F.trunc("reading_date", "month")
+    months = rows.groupBy(*on).agg(F.collect_set(month).alias("_months"))
+    first, last = F.trunc("start_date", "month"), F.col("end_date")
+    covered = F.filter("_months", lambda m: (first.isNull() | (m >= first)) & (last.isNull() | (m <= last)))
+    by_month = periods.join(months, list(on)).withColumn("_month", F.explode(covered)).drop("_months")
     after = F.col("start_date").isNull() | (F.col("reading_date") >= F.col("start_date"))
     before = F.col("end_date").isNull() | (F.col("reading_date") <= F.col("end_date"))
-    return periods.join(rows, list(on), "inner").where(after & before)
+    return by_month.join(rows.withColumn("_month", month), [*on, "_month"]).where(after & before).drop("_month")

@@ -112,8 +112,7 @@ def range_hours(ranges: DataFrame, rollup: DataFrame, on: Sequence[str]) -> Data
 def range_dates(ranges: DataFrame, rollup: DataFrame, on: Sequence[str]) -> DataFrame:
     """Per range and date with readings: readings and exact sum, for per-day series.
 
-    Ranges meet the daily totals of their meter; use it only where the output itself has
-    a row per date.
+    Use it only where the output itself has a row per date.
     """
     days = rollup.groupBy(*on, "reading_date").agg(
         F.sum("readings").alias("readings"), F.sum("kwh_sum").alias("kwh_sum")
