@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections import Counter
 from fractions import Fraction
@@ -10,6 +11,7 @@ import pytest
 
 from tests import plain
 from tests.compare import normalise
+from wattlens.operators import fleet
 from wattlens.plans import jobs
 
 
@@ -193,3 +195,61 @@ def test_estimates_lie_within_their_bounds(spark, odd, readings):
             rank = math.ceil(q * len(found))
             ranks = [i + 1 for i, x in enumerate(found) if x == pytest.approx(value)]
             assert min(abs(r - rank) for r in ranks) <= 0.01 * len(found)
+
+
+def test_reissued_reports(spark, odd, reports, tmp_path):
+    received = plain.grouped([r.asDict() for r in jobs.readings(spark, odd).collect()], "meter_id")
+    jobs.write_reports(spark, odd, str(tmp_path))
+    files = {path: path.stat().st_mtime_ns for path in tmp_path.glob("*/report_id=*/*.parquet")}
+    expected = []
+    for r in reports:
+        if r["status"] == "ok":
+            now = plain.covered(received[r["meter_id"]], r["start_date"], r["end_date"])
+            then = [x for x in now if x["received_at"] <= r["requested_at"]]
+            if len(now) > len(then):
+                totals = [plain.rounded(sum((Fraction(x["kwh"]) for x in part if x["kwh"] is not None), Fraction(0)), 2) for part in (then, now)]
+                expected.append((r["request_id"], r["meter_id"], len(then), totals[0], len(now), totals[1], max(x["received_at"] for x in now)))
+    same(jobs.reissue_reports(spark, odd, str(tmp_path)), expected)
+    outdated = {row[0] for row in expected}
+    assert 0 < len(outdated) < sum(r["status"] == "ok" for r in reports)
+    for path, changed in files.items():
+        is_outdated = int(path.parent.name.removeprefix("report_id=")) in outdated
+        assert path.exists() != is_outdated and (is_outdated or path.stat().st_mtime_ns == changed)
+    for name in ("summary", "daily", "hourly", "top_days"):
+        assert {int(p.name.removeprefix("report_id=")) for p in (tmp_path / name).glob("report_id=*")} == {r["request_id"] for r in reports if r["status"] == "ok"}
+
+
+def test_distribution_of_ranges(spark, odd, readings, reports):
+    totals = [(day, meter, float(plain.total(rows))) for meter, own in readings.items() for day, rows in plain.grouped(own, "reading_date").items()]
+    ranges = {tuple(r)[3:5] for r in jobs.validate_report_requests(spark, odd).collect() if r["status"] == "ok"}
+    found = jobs.range_distribution(spark, odd).collect()
+    assert {tuple(r)[:2] for r in found} == ranges and len(found) == len(ranges) > 5
+    for row in found:
+        within = [t for t in totals if row["range_start"] is None or row["range_start"] <= t[0] <= row["range_end"]]
+        assert row["meter_days"] == len(within)
+        assert abs(row["active_meters"] - len({meter for _, meter, _ in within})) <= 0.05 * len({meter for _, meter, _ in within})
+        values = sorted(kwh for _, _, kwh in within)
+        for q, value in ((0.5, row["p50_kwh"]), (0.9, row["p90_kwh"])):
+            ranks = [i + 1 for i, x in enumerate(values) if x == value]
+            assert min(abs(r - math.ceil(q * len(values))) for r in ranks) <= 0.01 * len(values)
+
+
+def test_site_outages(spark):
+    hour = lambda day, h: dt.datetime(2030, 3, day, h)
+    # Meters 1 and 2 share a site, 3 and 4 another, 5 is alone and 6 is not registered.
+    slots = {
+        1: [hour(1, 0), hour(1, 5), hour(1, 6), hour(2, 0)],
+        2: [hour(1, 2), hour(1, 3), hour(1, 6), hour(1, 9), hour(1, 20)],
+        3: [hour(1, 0), hour(3, 0)],
+        4: [hour(1, 0), hour(1, 0), hour(2, 23)],
+        5: [hour(1, 0), hour(2, 0)],
+        6: [hour(1, 0), hour(2, 0)],
+    }
+    table = spark.createDataFrame([(m, ts) for m, found in slots.items() for ts in found], "meter_id bigint, reading_ts timestamp_ntz")
+    meters = spark.createDataFrame([(1, 10), (2, 10), (3, 20), (4, 20), (5, 30)], "meter_id bigint, site_id bigint")
+    assert sorted(map(tuple, fleet.site_outages(table, meters).collect())) == [
+        (10, hour(1, 4), hour(1, 5), 1, 2),
+        (10, hour(1, 7), hour(1, 9), 2, 2),
+        (10, hour(1, 10), hour(1, 20), 10, 2),
+        (20, hour(1, 1), hour(2, 23), 46, 2),
+    ]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wattlens.functions.labels import fixed, minute_stamp, shortest
 from wattlens.functions.numeric import with_intensity
-from wattlens.operators import comparison, consumption, fleet, periods, quality
+from wattlens.operators import comparison, consumption, distribution, fleet, periods, quality
 from wattlens.operators.forecast import forecast_daily_totals
 from wattlens.plans import requests
 from wattlens.plans.sql_helpers import (
@@ -681,6 +681,21 @@ def silent_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fleet.silent_meters(checked(spark, tables_dir), meters(spark, tables_dir), "2024-12-01", "2024-12-31")
 
 
+def site_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When all meters of a site were silent at once: power cuts and network failures rather than single faulty meters."""
+    storage.shared_root(spark)
+    slots = checked(spark, tables_dir).select("meter_id", "reading_ts").distinct().checkpoint()
+    return fleet.site_outages(slots, meters(spark, tables_dir))
+
+
+def range_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fleet's usual daily totals and active meters in every date range that reports ask for."""
+    meter_rollup = rollup(spark, tables_dir)
+    validated = _validated_reports(spark, tables_dir, meter_rollup)[1]
+    daily = consumption.daily_totals(meter_rollup.withColumnRenamed("kwh_sum", "kwh"), METER)
+    return distribution.range_distribution(validated.where("status = 'ok'"), daily)
+
+
 def unknown_meter_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests of the three logs naming an unregistered meter, per log and meter."""
     logs = {
@@ -768,14 +783,33 @@ def write_reports(spark: SparkSession, tables_dir: str, folder: str | None = Non
     """
     meter_rollup = rollup(spark, tables_dir)
     raw, validated = _validated_reports(spark, tables_dir, meter_rollup)
+    return _write_reports(validated.checkpoint(), raw, meter_rollup, folder or storage.run_folder(spark, "reports"))
+
+
+def _write_reports(validated: DataFrame, raw: DataFrame, meter_rollup: DataFrame, folder: str) -> DataFrame:
     datasets = {
         "summary": requests.report_summary(validated, raw, meter_rollup),
         "daily": requests.report_daily(validated, meter_rollup),
         "hourly": requests.report_hourly(validated, meter_rollup),
         "top_days": requests.report_top_days(validated, meter_rollup),
     }
-    paths = sinks.write_report_datasets(datasets, folder or storage.run_folder(spark, "reports"))
-    return sinks.read_report_dataset(spark, paths["summary"], datasets["summary"])
+    paths = sinks.write_report_datasets(datasets, folder)
+    return sinks.read_report_dataset(meter_rollup.sparkSession, paths["summary"], datasets["summary"])
+
+
+def reissue_reports(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Write anew the reports that readings received since their request have made outdated or possible; list these.
+
+    Their files in ``folder`` are replaced, and those of all other reports stay as they are.
+    """
+    loaded = written_readings(spark, tables_dir)
+    meter_rollup = consumption.hourly_rollup(loaded, METER).checkpoint()
+    raw, validated = _validated_reports(spark, tables_dir, meter_rollup)
+    validated = validated.checkpoint()
+    outdated = requests.outdated_reports(validated, raw, loaded).checkpoint()
+    again = validated.join(outdated.select(F.col("report_id").alias("request_id")), "request_id", "left_semi")
+    _write_reports(again, raw, meter_rollup, folder or storage.run_folder(spark, "reports"))
+    return outdated
 
 
 def build_hourly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:

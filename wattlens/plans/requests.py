@@ -24,7 +24,8 @@ from wattlens.functions.labels import (
 from wattlens.functions.numeric import exact_ratio, round_even, with_intensity
 from wattlens.functions.parsing import blank, parse_date
 from wattlens.operators import comparison, consumption, ranges
-from wattlens.operators.consumption import headline_columns, peak_candidate
+from wattlens.operators.consumption import SUM_TYPE, headline_columns, peak_candidate
+from wattlens.operators.periods import rows_in_periods
 
 METER = ["meter_id"]
 VIEWS = ["summary", "hours", "days", "range", "coverage"]
@@ -312,3 +313,36 @@ def report_top_days(validated: DataFrame, rollup: DataFrame) -> DataFrame:
     """The ten highest-consumption days of each valid report, with bar length and colour."""
     daily = report_daily(validated, rollup).select("report_id", "reading_date", "kwh")
     return top_days(daily, ["report_id"])
+
+
+def outdated_reports(validated: DataFrame, raw: DataFrame, readings: DataFrame) -> DataFrame:
+    """Valid reports that cover readings received after they were asked for, with their figures then and now.
+
+    Readings are summed per meter, date and day of arrival first. Only those that arrived on the very day of
+    the request are compared with its time.
+    """
+    asked = raw.select("request_id", "requested_at", F.col("requested_at").cast("date").alias("asked_on"))
+    reports = _reports(validated).join(asked, "request_id")
+    arrived = F.col("received_at").cast("date").alias("arrived_on")
+    n, kwh = F.count("*").alias("n"), F.sum("kwh").alias("kwh")
+    arrivals = readings.groupBy("meter_id", "reading_date", arrived).agg(n, kwh, F.max("received_at").alias("last"))
+    covered = rows_in_periods(reports, arrivals, METER)
+    earlier = F.col("arrived_on") < F.col("asked_on")
+    days = covered.groupBy("request_id", "meter_id").agg(
+        F.sum("n").alias("n"), F.sum("kwh").alias("kwh"), F.max("last").alias("last"), F.sum(F.when(earlier, F.col("n"))).alias("n_before"), F.sum(F.when(earlier, F.col("kwh"))).alias("kwh_before")
+    )
+    in_range = F.col("start_date").isNull() | F.col("reading_date").between(F.col("start_date"), F.col("end_date"))
+    same_day = reports.join(readings.withColumn("asked_on", arrived), ["meter_id", "asked_on"]).where(in_range & (F.col("received_at") <= F.col("requested_at")))
+    counted = same_day.groupBy("request_id").agg(F.count("*").alias("n_same_day"), F.sum("kwh").alias("kwh_same_day"))
+    zero = F.lit(0)
+    n_then = F.coalesce("n_before", zero) + F.coalesce("n_same_day", zero)
+    kwh_then = F.coalesce(F.col("kwh_before"), zero.cast(SUM_TYPE)) + F.coalesce(F.col("kwh_same_day"), zero.cast(SUM_TYPE))
+    return days.join(counted, "request_id", "left").where(F.col("n") > n_then).select(
+        F.col("request_id").alias("report_id"),
+        "meter_id",
+        n_then.alias("readings_then"),
+        round_even(kwh_then, 2).alias("total_kwh_then"),
+        F.col("n").alias("readings_now"),
+        round_even(F.coalesce(F.col("kwh"), zero.cast(SUM_TYPE)), 2).alias("total_kwh_now"),
+        F.col("last").alias("last_received_at"),
+    )
