@@ -48,7 +48,7 @@ def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def written_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The readings table, written once for jobs that read it in several places."""
     path = storage.run_folder(spark, "readings")
-    readings(spark, tables_dir).write.parquet(path)
+    rd.distinct_readings(raw_readings(spark, tables_dir)).write.parquet(path)
     return spark.read.schema(rd.READINGS_SCHEMA).parquet(path)
 
 
@@ -64,7 +64,7 @@ def write_readings_tables(raw: DataFrame, folder: str) -> tuple[str, str]:
     """Write the readings table and its quarantine under ``folder``; return both paths."""
     readings_path = storage.subpath(folder, "readings")
     quarantine_path = storage.subpath(folder, "quarantine")
-    rd.load_readings(raw).sortWithinPartitions("reading_date").write.mode("overwrite").parquet(readings_path)
+    rd.distinct_readings(raw).sortWithinPartitions("reading_date").write.mode("overwrite").parquet(readings_path)
     rd.rejected_readings(raw).write.mode("overwrite").parquet(quarantine_path)
     return readings_path, quarantine_path
 
@@ -222,8 +222,12 @@ SECOND_HALF = ("2024-07-01", "2024-12-31")
 
 
 def single_use_rollup(spark: SparkSession, tables_dir: str, by=METER) -> DataFrame:
-    """The hourly rollup of the readings, for jobs that read it in one place."""
-    return consumption.hourly_rollup(readings(spark, tables_dir), by)
+    """The hourly rollup of the readings, for jobs that read it in one place.
+
+    One shuffle, by the rollup's keys, serves both the deduplication and the rollup.
+    """
+    keys = [*by, "reading_date", "hour"]
+    return consumption.hourly_rollup(rd.distinct_readings(raw_readings(spark, tables_dir), ["msg_id", *keys, "kwh"], keys), by)
 
 
 def rollup(spark: SparkSession, tables_dir: str, by=METER) -> DataFrame:

@@ -8,6 +8,8 @@ go to a quarantine table with the first check they fail.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -92,6 +94,16 @@ def load_readings(raw: DataFrame) -> DataFrame:
     return checked_rows(raw).dropDuplicates(["msg_id"])
 
 
+def distinct_readings(raw: DataFrame, columns: Sequence[str] = READINGS_COLUMNS, near: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`load_readings`, for readers of all the named columns, ``msg_id`` among them.
+
+    Copies are equal in every column, so whole rows are compared, which Spark does by hashing even with text
+    columns. With ``near``, rows of equal values there go to one task, where an aggregate over them can follow.
+    """
+    rows = checked_rows(raw).select(*columns)
+    return (rows.repartition(*near) if near else rows).distinct()
+
+
 def rejected_readings(raw: DataFrame) -> DataFrame:
     """The quarantine: one row per distinct unreadable ``msg_id``, values as received."""
     rejected = parse_raw(raw).where(F.col("reason").isNotNull())
