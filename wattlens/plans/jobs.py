@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wattlens.functions.labels import fixed, minute_stamp, shortest
 from wattlens.functions.numeric import with_intensity
-from wattlens.operators import comparison, consumption, distribution, fleet, periods, quality
+from wattlens.operators import balance, comparison, consumption, distribution, fleet, periods, quality
 from wattlens.operators.forecast import forecast_daily_totals
 from wattlens.plans import requests
 from wattlens.plans.sql_helpers import (
@@ -692,6 +692,14 @@ def site_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fleet.site_outages(slots, meters(spark, tables_dir))
 
 
+def site_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each site's energy its plugs don't explain, month by month, without suspect readings."""
+    loaded = written_readings(spark, tables_dir)
+    trusted = loaded.where("kwh IS NOT NULL").join(quality.suspect_readings(loaded).select("msg_id"), "msg_id", "left_anti")
+    hourly = trusted.groupBy("meter_id", "reading_ts").agg(F.sum("kwh").alias("kwh")).checkpoint()
+    return balance.site_balance(hourly, meters(spark, tables_dir))
+
+
 def range_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fleet's usual daily totals and active meters in every date range that reports ask for."""
     meter_rollup = rollup(spark, tables_dir)
