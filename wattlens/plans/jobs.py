@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wattlens.functions.labels import fixed, minute_stamp, shortest
 from wattlens.functions.numeric import with_intensity
-from wattlens.operators import balance, comparison, consumption, distribution, fleet, periods, quality
+from wattlens.operators import balance, comparison, consumption, distribution, estimates, fleet, periods, quality, shifts, usage
 from wattlens.operators.forecast import forecast_daily_totals
 from wattlens.plans import requests
 from wattlens.plans.sql_helpers import (
@@ -692,12 +692,38 @@ def site_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fleet.site_outages(slots, meters(spark, tables_dir))
 
 
+def trusted_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Energy per meter and hour with a value, suspect readings left out, for jobs that read it several times."""
+    trusted = quality.trusted_readings(written_readings(spark, tables_dir))
+    return trusted.groupBy("meter_id", "reading_ts").agg(F.sum("kwh").alias("kwh")).checkpoint()
+
+
 def site_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each site's energy its plugs don't explain, month by month, without suspect readings."""
-    loaded = written_readings(spark, tables_dir)
-    trusted = loaded.where("kwh IS NOT NULL").join(quality.suspect_readings(loaded).select("msg_id"), "msg_id", "left_anti")
-    hourly = trusted.groupBy("meter_id", "reading_ts").agg(F.sum("kwh").alias("kwh")).checkpoint()
-    return balance.site_balance(hourly, meters(spark, tables_dir))
+    return balance.site_balance(trusted_hours(spark, tables_dir), meters(spark, tables_dir))
+
+
+def estimated_totals(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Daily totals with estimates for missing hours, so that outages don't pass for savings.
+
+    The hourly series behind them is written to ``folder``, or to a new one without it.
+    """
+    path = storage.subpath(folder or storage.run_folder(spark, "estimated-hours"), "hours")
+    hours = estimates.estimated_hours(trusted_hours(spark, tables_dir))
+    hours.write.mode("overwrite").parquet(path)
+    return estimates.estimated_totals(spark.read.schema(hours.schema).parquet(path))
+
+
+def usage_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each plugged appliance ran, for how long, and the energy that each run took."""
+    plugs = meters(spark, tables_dir).where("kind = 'plug'").select("meter_id")
+    return usage.usage_sessions(trusted_hours(spark, tables_dir).join(plugs, "meter_id", "left_semi"))
+
+
+def level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The date on which each meter's consumption changed most against the fleet's."""
+    trusted = quality.trusted_readings(written_readings(spark, tables_dir))
+    return shifts.level_shifts(trusted.groupBy("meter_id", "reading_date").agg(F.sum("kwh").alias("kwh")).checkpoint())
 
 
 def range_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
