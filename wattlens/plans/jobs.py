@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wattlens.functions.labels import fixed, minute_stamp, shortest
 from wattlens.functions.numeric import with_intensity
-from wattlens.operators import balance, comparison, consumption, distribution, estimates, fleet, periods, quality, shifts, usage
+from wattlens.operators import balance, comparison, consumption, distribution, estimates, fleet, periods, quality, shapes, shifts, usage
 from wattlens.operators.forecast import forecast_daily_totals
 from wattlens.plans import requests
 from wattlens.plans.sql_helpers import (
@@ -726,6 +726,11 @@ def level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shifts.level_shifts(trusted.groupBy("meter_id", "reading_date").agg(F.sum("kwh").alias("kwh")).checkpoint())
 
 
+def load_shape_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Meters in groups that use energy at the same times of day, so that each can be compared with its like."""
+    return shapes.load_shape_groups(shapes.load_shapes(quality.trusted_readings(written_readings(spark, tables_dir))).checkpoint())
+
+
 def range_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fleet's usual daily totals and active meters in every date range that reports ask for."""
     meter_rollup = rollup(spark, tables_dir)
