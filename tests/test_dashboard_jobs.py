@@ -5,11 +5,14 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 from decimal import Decimal
+from pathlib import Path
+
+import pytest
 
 from wattlens.operators import quality
 from wattlens.operators.forecast import forecast_daily_totals
 from wattlens.plans import jobs
-from wattlens.plans.dashboard import refresh_dashboard_tables
+from wattlens.plans.dashboard import DashboardUpdates, refresh_dashboard_tables, update_dashboard_tables
 
 
 def test_suspect_readings(spark):
@@ -52,3 +55,35 @@ def test_dashboard_tables_agree_and_are_replaced(spark, odd, tmp_path):
         written = spark.read.parquet(str(tmp_path / name))
         assert written.columns == expected.columns
         assert Counter(written.collect()) == Counter(expected.collect()), name
+
+
+def test_updated_tables_equal_refreshed_ones(spark, odd, tmp_path):
+    refreshed, updated = str(tmp_path / "refreshed"), str(tmp_path / "updated")
+    written = [r["table_name"] for r in refresh_dashboard_tables(spark, odd, refreshed).collect()]
+    raw = jobs.raw_readings(spark, odd)
+    months = sorted({r["received_at"].strftime("%Y%m") for r in raw.select("received_at").collect()})
+    # A stop within the first month: its readings are stored, but none of the tables made from them.
+    updates = DashboardUpdates(spark, updated)
+    updates.loaded.merge(int(months[0]), raw.where(f"date_format(received_at, 'yyyyMM') = '{months[0]}'"))
+
+    rows = sorted(update_dashboard_tables(spark, odd, updated).collect())
+    for name in written:
+        expected = spark.read.parquet(f"{refreshed}/{name}")
+        found = updates.table(name).select(expected.columns)
+        assert Counter(found.collect()) == Counter(expected.collect()), name
+
+    readings = jobs.readings(spark, odd).collect()
+    by_month = {month: [r for r in readings if r["received_at"].strftime("%Y%m") == month] for month in months}
+    rejected = Counter(r["received_at"].strftime("%Y%m") for r in jobs.rejected_readings(spark, odd).collect())
+    total, expected = Decimal(0), []
+    for month, new in by_month.items():
+        total += sum(r["kwh"] or 0 for r in new)
+        days = {(r["meter_id"], r["reading_date"]) for r in new}
+        expected.append((dt.datetime.strptime(month, "%Y%m").date(), len(new), rejected[month], len({m for m, _ in days}), len(days), float(total)))
+    assert [tuple(r) for r in rows] == expected
+
+    files = {path: path.stat().st_mtime_ns for path in Path(updated).rglob("*")}
+    assert sorted(update_dashboard_tables(spark, odd, updated).collect()) == rows
+    assert files == {path: path.stat().st_mtime_ns for path in Path(updated).rglob("*")}
+    with pytest.raises(ValueError):
+        updates.update(int(months[0]) - 1, raw)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wattlens.functions.labels import minute_stamp, shortest
 from wattlens.operators import comparison, consumption, fleet, quality, ranges
-from wattlens.plans.incremental import IncrementalFigures, IncrementalReadings, _write_batch
+from wattlens.plans.incremental import IncrementalFigures, IncrementalReadings, write_batch
 from wattlens.sources import readings as rd
 from wattlens.sources import sinks
 from wattlens.sources.tables import read_raw_readings
@@ -33,7 +33,7 @@ def test_a_stopped_batch_hides_no_later_readings(spark, tmp_path, job_type):
     job.merge(0, first)
     # The second batch stops before its marker, and is restarted with nothing but repeats.
     path = job.seen_path if job_type is IncrementalFigures else job.readings_path
-    _write_batch(rd.load_readings(stopped), path, 1)
+    write_batch(rd.load_readings(stopped), path, 1)
     assert job.merge(1, first) and not job.merge(1, first)
     job.merge(2, stopped)
     found = job.daily_totals() if job_type is IncrementalFigures else job.readings()
