@@ -97,6 +97,14 @@ def test_a_rerun_replaces_a_report_and_no_other(spark, tmp_path):
     assert {(r.report_id, r.kwh) for r in spark.read.parquet(path).collect()} == {(1, 5.0), (2, 2.0)}
 
 
+def test_many_reports_are_written_by_several_tasks(spark, tmp_path):
+    reports = 3 * sinks.REPORTS_PER_TASK
+    path = sinks.write_report_datasets({"summary": spark.range(reports).withColumnRenamed("id", "report_id").withColumn("kwh", F.lit(1.0))}, str(tmp_path), reports)["summary"]
+    files = list(tmp_path.rglob("*.parquet"))
+    assert len(files) == spark.read.parquet(path).count() == reports
+    assert len({file.name.split("-")[1] for file in files}) > 1
+
+
 def test_a_missing_path_reads_as_no_readings(spark, tmp_path):
     assert read_raw_readings(spark, str(tmp_path / "none")).count() == 0
 
