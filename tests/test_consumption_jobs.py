@@ -26,3 +26,8 @@ CASES = [
 def test_job_matches_sql(spark, request, folder, job, sql):
     tables_dir = request.getfixturevalue(folder)
     assert assert_same(job(spark, tables_dir), tables_dir, sql) > 0
+
+
+def test_tasks_of_the_rollup_grow_with_those_that_read(spark, tiny):
+    reading = jobs.raw_readings(spark, tiny).rdd.getNumPartitions()
+    assert jobs.single_use_rollup(spark, tiny).rdd.getNumPartitions() == jobs.ROLLUP_PARTS * reading
