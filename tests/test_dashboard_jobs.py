@@ -11,8 +11,9 @@ import pytest
 
 from wattlens.operators import quality
 from wattlens.operators.forecast import forecast_daily_totals
-from wattlens.plans import jobs
+from wattlens.plans import dashboard, jobs
 from wattlens.plans.dashboard import DashboardUpdates, refresh_dashboard_tables, update_dashboard_tables
+from wattlens.plans.incremental import committed
 
 
 def test_suspect_readings(spark):
@@ -69,6 +70,16 @@ def test_updated_tables_equal_refreshed_ones(spark, odd, tmp_path):
     rows = sorted(update_dashboard_tables(spark, odd, updated).collect())
     for name in written:
         expected = spark.read.parquet(f"{refreshed}/{name}")
+def test_a_batch_does_not_read_the_earlier_rollup(spark, tiny, tmp_path, monkeypatch):
+    raw = jobs.raw_readings(spark, tiny).limit(500)
+    updates = DashboardUpdates(spark, str(tmp_path))
+    updates.update(1, raw.where("msg_id % 2 = 0"))
+    read = []
+    monkeypatch.setattr(dashboard, "committed", lambda spark, path, *more: read.append(Path(path).name) or committed(spark, path, *more))
+    updates.update(2, raw.where("msg_id % 2 = 1"))
+    assert sorted(read) == ["days", "hours"]
+
+
         found = updates.table(name).select(expected.columns)
         assert Counter(found.collect()) == Counter(expected.collect()), name
 
