@@ -25,6 +25,18 @@ def test_suspect_readings(spark):
     assert found == {14: ("spike", 1.0), 15: ("negative", 1.0), 30: ("negative", None), 43: ("spike", 1.5)}
 
 
+def test_readings_stay_in_place_when_judged(spark, capsys):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        readings = spark.range(9).selectExpr("id AS msg_id", "id % 2 AS meter_id", "current_date() AS reading_date", "1 AS hour", "CAST(id AS decimal(18,6)) AS kwh")
+        quality.trusted_readings(readings).explain()
+        quality.suspect_readings(readings).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in capsys.readouterr().out
+
+
 def test_forecasts_follow_the_weekday_and_ignore_later_totals(spark):
     last = dt.date(2030, 3, 31)
     past = [(1, last - dt.timedelta(days=d), 9.0 if d % 7 == 0 else 1.0) for d in range(60)]
@@ -58,6 +70,16 @@ def test_dashboard_tables_agree_and_are_replaced(spark, odd, tmp_path):
         assert Counter(written.collect()) == Counter(expected.collect()), name
 
 
+def test_a_batch_does_not_read_the_earlier_rollup(spark, tiny, tmp_path, monkeypatch):
+    raw = jobs.raw_readings(spark, tiny).limit(500)
+    updates = DashboardUpdates(spark, str(tmp_path))
+    updates.update(1, raw.where("msg_id % 2 = 0"))
+    read = []
+    monkeypatch.setattr(dashboard, "committed", lambda spark, path, *more: read.append(Path(path).name) or committed(spark, path, *more))
+    updates.update(2, raw.where("msg_id % 2 = 1"))
+    assert sorted(read) == ["days", "hours"]
+
+
 def test_updated_tables_equal_refreshed_ones(spark, odd, tmp_path):
     refreshed, updated = str(tmp_path / "refreshed"), str(tmp_path / "updated")
     written = [r["table_name"] for r in refresh_dashboard_tables(spark, odd, refreshed).collect()]
@@ -70,16 +92,6 @@ def test_updated_tables_equal_refreshed_ones(spark, odd, tmp_path):
     rows = sorted(update_dashboard_tables(spark, odd, updated).collect())
     for name in written:
         expected = spark.read.parquet(f"{refreshed}/{name}")
-def test_a_batch_does_not_read_the_earlier_rollup(spark, tiny, tmp_path, monkeypatch):
-    raw = jobs.raw_readings(spark, tiny).limit(500)
-    updates = DashboardUpdates(spark, str(tmp_path))
-    updates.update(1, raw.where("msg_id % 2 = 0"))
-    read = []
-    monkeypatch.setattr(dashboard, "committed", lambda spark, path, *more: read.append(Path(path).name) or committed(spark, path, *more))
-    updates.update(2, raw.where("msg_id % 2 = 1"))
-    assert sorted(read) == ["days", "hours"]
-
-
         found = updates.table(name).select(expected.columns)
         assert Counter(found.collect()) == Counter(expected.collect()), name
 
