@@ -197,6 +197,13 @@ def test_estimates_lie_within_their_bounds(spark, odd, readings):
             assert min(abs(r - rank) for r in ranks) <= 0.01 * len(found)
 
 
+def test_reissuing_does_not_read_summaries_back(spark, tiny, tmp_path, monkeypatch):
+    read = []
+    monkeypatch.setattr(jobs.sinks, "read_report_dataset", lambda *args: read.append(args))
+    jobs.reissue_reports(spark, tiny, str(tmp_path))
+    assert not read and list(tmp_path.glob("summary"))
+
+
 def test_reissued_reports(spark, odd, reports, tmp_path):
     received = plain.grouped([r.asDict() for r in jobs.readings(spark, odd).collect()], "meter_id")
     jobs.write_reports(spark, odd, str(tmp_path))
