@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from wattlens.llm import packing, token_counts
-from wattlens.llm.byte_bpe import vocabulary_path
+from wattlens.llm.byte_bpe import PrefixCounter, read_vocabulary, vocabulary_path
 
 TEXTS = [
     None, "", " ", "  ", "a  b", "x\n y", "x \ny", "they'll've said'll", "a<|endoftext|> b", "tab\t\tend \n ",
@@ -101,3 +101,12 @@ def test_plans_are_complete_and_reductions_lose_nothing():
         left = packing.Counter(counts)
         fixed = packing._fix_dominating(left, 20)
         assert sum(t for _, t in fixed) + fewest(sorted(left.elements(), reverse=True), 20) == fewest(lengths, 20)
+
+
+def test_counting_also_says_where_to_cut(library):
+    counter = PrefixCounter(*read_vocabulary(vocabulary_path()))
+    # Made-up texts with words, odd spaces and a special string.
+    for text in ("", " one, two  three\n four's ", "plain words that recur, words that recur", "a <|endoftext|> b"):
+        tokens = [len(library(text[:i])) for i in range(len(text) + 1)]
+        for budget in range(tokens[-1] + 2):
+            assert counter.count_and_cut(text, budget) == (tokens[-1], max(i for i, n in enumerate(tokens) if n <= budget))

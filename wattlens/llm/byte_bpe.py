@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import os
+from bisect import bisect_right
+from itertools import accumulate
 
 import regex
 import tiktoken
@@ -61,41 +63,50 @@ class PrefixCounter:
         """The number of tokens of a whole text."""
         if self.special and self.special.search(text):
             return len(self.special.findall(text)) + sum(map(self.count, self.special.split(text)))
+        return sum(self._counted(text)[1])
+
+    def count_and_cut(self, text: str, budget: int) -> tuple[int, int]:
+        """The number of tokens of a whole text, and of characters of its longest prefix of at most ``budget`` tokens."""
+        if self.special and self.special.search(text):
+            n = self.count(text)
+            return n, self._longest_from(text, 0, budget) if n > budget else len(text)
+        pieces, counts = self._counted(text)
+        n = sum(counts)
+        if n <= budget:
+            return n, len(text)
         if _ODD_SPACES.search(text):
-            return self._count_pieces(text)
-        # Splitting at single spaces splits between tokens, and words recur.
-        first, *rest = text.split(" ")
-        totals, n = self.totals, self._count_pieces(first)
-        for word in rest:
-            found = totals.get(word)
-            if found is None:
-                if len(totals) >= self.MOST_PIECES:
-                    totals.clear()
-                found = totals[word] = self._count_pieces(" " + word)
-            n += found
-        return n
+            return n, self._longest_from(text, 0, budget)
+        # Only the word that goes over the budget needs counts of its own prefixes. Words start at single spaces.
+        last = bisect_right(list(accumulate(counts)), budget)
+        while last and not pieces[last].startswith(" "):
+            last -= 1
+        return n, self._longest_from(text, sum(map(len, pieces[:last])), budget - sum(counts[:last]))
 
     def longest_within(self, text: str, budget: int) -> int:
         """The number of characters of the longest prefix of at most ``budget`` tokens."""
-        start, used = 0, 0
-        if not (_ODD_SPACES.search(text) or (self.special and self.special.search(text))):
-            # Whole words are looked up; only the word that goes over the budget needs its own prefixes.
-            while start < len(text):
-                end = text.find(" ", start + 1)
-                end = end if end >= 0 else len(text)
-                word = text[start:end]
-                n = self.totals.get(word[1:]) if start else None
-                n = self._count_pieces(word) if n is None else n
-                if used + n > budget:
-                    break
-                start, used = end, used + n
-            text = text[: end if start < len(text) else start]
-        # No token covers more characters than the longest one has bytes.
-        counts = self.prefix_counts(text[start : start + (budget - used + 1) * self.longest])
-        return start + max(i for i, n in enumerate(counts) if used + n <= budget)
+        return self.count_and_cut(text, budget)[1]
 
-    def _count_pieces(self, text: str) -> int:
-        return sum(self.prefixes.state(piece.encode())[1] for piece in self.split.findall(text))
+    def _longest_from(self, text: str, start: int, budget: int) -> int:
+        # No token covers more characters than the longest one has bytes.
+        end = start + (budget + 1) * self.longest
+        if start:
+            # A word without special strings or odd spaces: the next one can't fit if this one doesn't.
+            space = text.find(" ", start + 1)
+            end = min(end, space if space >= 0 else len(text))
+        return start + max(i for i, n in enumerate(self.prefix_counts(text[start:end])) if n <= budget)
+
+    def _counted(self, text: str) -> tuple[list[str], list[int]]:
+        """The pieces of a text without special strings, and the number of tokens of each. Pieces recur."""
+        pieces, totals = self.split.findall(text), self.totals
+        counts = list(map(totals.get, pieces))
+        if None in counts:
+            if len(totals) >= self.MOST_PIECES:
+                totals.clear()
+            for i, n in enumerate(counts):
+                if n is None:
+                    piece = pieces[i]
+                    counts[i] = totals[piece] = totals.get(piece) or self.prefixes.state(piece.encode())[1]
+        return pieces, counts
 
     def prefix_counts(self, text: str) -> list[int]:
         """The number of tokens of ``text[:i]`` for i from 0 to its length."""

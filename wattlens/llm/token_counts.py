@@ -34,13 +34,13 @@ def token_counts(docs: DataFrame, vocabulary: str | None = None, limit: int = LI
 
     def work(ids, texts):
         counter = _counter(shared)
-        counts = [counter.count(t) for t in texts]
+        found = [counter.count_and_cut(t, limit) for t in texts]
         return {
             "doc_id": ids,
             "n_bytes": [len(t.encode()) for t in texts],
-            "n_tokens": counts,
-            "over_limit": [n > limit for n in counts],
-            "n_chars_within": [counter.longest_within(t, limit) if n > limit else len(t) for t, n in zip(texts, counts)],
+            "n_tokens": [n for n, _ in found],
+            "over_limit": [n > limit for n, _ in found],
+            "n_chars_within": [end for _, end in found],
         }
 
     return map_texts(docs, work, "doc_id long, n_bytes long, n_tokens long, over_limit boolean, n_chars_within long")
