@@ -1,0 +1,180 @@
+"""Restarts, far dates, session settings, reruns and monthly reliability, on invented rows."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+import pytest
+from pyspark.sql import functions as F
+
+from wattlens.functions.labels import minute_stamp, shortest
+from wattlens.operators import comparison, consumption, fleet, quality, ranges
+from wattlens.plans import incremental
+from wattlens.plans.incremental import IncrementalFigures, IncrementalReadings, write_batch
+from wattlens.sources import readings as rd
+from wattlens.sources import sinks
+from wattlens.sources.progress import read_or_none
+from wattlens.sources.tables import read_raw_readings
+
+RAW = "msg_id bigint, meter_id bigint, reading_day string, hour_slot string, consumption_kwh string, received_at timestamp_ntz"
+
+
+def raw(spark, rows):
+    return spark.createDataFrame([(i, m, day, slot, kwh, dt.datetime.fromisoformat(at)) for i, m, day, slot, kwh, at in rows], RAW)
+
+
+def message(i, day=None):
+    day = day or f"2030-03-{i:02d}"
+    return (i, 1, day, "07:00-08:00", "1", f"2030-03-{i:02d} 08:01:00")
+
+
+@pytest.mark.parametrize("job_type", [IncrementalReadings, IncrementalFigures])
+def test_a_stopped_batch_hides_no_later_readings(spark, tmp_path, job_type):
+    job = job_type(spark, str(tmp_path))
+    first, stopped = raw(spark, [message(1), message(2)]), raw(spark, [message(3), message(4)])
+    job.merge(0, first)
+    # The second batch stops before its marker, and is restarted with nothing but repeats.
+    path = job.seen_path if job_type is IncrementalFigures else job.readings_path
+    write_batch(rd.load_readings(stopped), path, 1)
+    assert job.merge(1, first) and not job.merge(1, first)
+    job.merge(2, stopped)
+    found = job.daily_totals() if job_type is IncrementalFigures else job.readings()
+    assert sorted(r.reading_date.day for r in found.collect()) == [1, 2, 3, 4]
+    if job_type is IncrementalFigures:
+        assert {r.readings for r in found.collect()} == {1}
+
+
+@pytest.mark.parametrize("job_type", [IncrementalReadings, IncrementalFigures])
+def test_only_batches_of_the_same_days_are_read(spark, tmp_path, monkeypatch, job_type):
+    job = job_type(spark, str(tmp_path))
+    read = []
+    monkeypatch.setattr(incremental, "read_or_none", lambda spark, path: read.append(path) or read_or_none(spark, path))
+    # Messages invented for the test; the last batches have one of the first again, and one that doesn't say when it arrived.
+    for batch, ids in enumerate([[1, 2], [3, 4], [5]]):
+        job.merge(batch, raw(spark, [message(i) for i in ids]))
+    assert not read
+    undated = raw(spark, [message(9)]).withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
+    for batch in (3, 4):
+        job.merge(batch, raw(spark, [message(1), message(6)]).union(undated))
+    assert read and sorted(job.progress.steps_with([dt.date(2030, 3, 1)])) == [0, 3, 4]
+    found = job.daily_totals() if job_type is IncrementalFigures else job.readings()
+    assert sorted(r.reading_date.day for r in found.collect()) == [1, 2, 3, 4, 5, 6, 9]
+    if job_type is IncrementalFigures:
+        assert {r.readings for r in found.collect()} == {1}
+
+
+def test_readings_of_a_meter_and_week_stay_together(spark):
+    rows = raw(spark, [message(i) for i in range(1, 29)] * 2).repartition(5)
+    weekly = rd.weekly_readings(rows)
+    assert sorted(weekly.collect()) == sorted(rd.distinct_readings(rows).collect())
+    tasks = weekly.groupBy(F.trunc("reading_date", "week").alias("week")).agg(F.count_distinct(F.spark_partition_id()).alias("tasks"))
+    assert {r.tasks for r in tasks.collect()} == {1}
+
+
+def test_batches_count_in_any_order(spark, tmp_path):
+    job = IncrementalFigures(spark, str(tmp_path))
+    assert job.daily_totals().count() == job.hourly_profile().count() == job.summary().count() == 0
+    for batch in (0, 2, 1):
+        assert job.merge(batch, raw(spark, [message(batch + 1), message(batch + 2)]))
+    assert {(r.reading_date.day, r.kwh, r.readings) for r in job.daily_totals().collect()} == {(day, 1.0, 1) for day in (1, 2, 3, 4)}
+    assert [tuple(r) for r in job.hourly_profile().collect()] == [(1, 7, "07:00", 1.0)]
+    assert [tuple(r) for r in job.summary().collect()] == [(1, 4.0, 1.0, "07:00", 1.0)]
+
+
+def test_values_that_would_change_are_quarantined(spark):
+    values = ["1234567890123", "0.1234567", "000123456789012.1234560", "-0.5"]
+    rows = raw(spark, [(i, 1, "2030-03-01", "07:00-08:00", v, "2030-03-01 09:00:00") for i, v in enumerate(values)])
+    assert {(r.msg_id, r.reason) for r in rd.rejected_readings(rows).collect()} == {(0, "bad_value"), (1, "bad_value")}
+    assert {r.msg_id: str(r.kwh) for r in rd.load_readings(rows).collect()} == {2: "123456789012.123456", 3: "-0.500000"}
+
+
+def test_a_mistyped_year_adds_only_its_own_rows(spark):
+    rollup = consumption.hourly_rollup(rd.load_readings(raw(spark, [message(1), message(3), message(5, "0204-01-05")])), ["meter_id"])
+    asked = spark.createDataFrame(
+        [(1, 1, "2030-03-01", "2030-03-03"), (2, 1, None, None), (3, 1, "0001-01-02", "9998-12-31"), (4, 1, "2030-03-02", "2030-03-02"), (5, 9, "0100-01-01", "2030-03-03"), (6, 1, "2030-03-03", "2030-03-01")],
+        "request_id int, meter_id bigint, start string, end string",
+    ).select("request_id", "meter_id", F.col("start").cast("date").alias("start_date"), F.col("end").cast("date").alias("end_date"))
+    days = {r.request_id: (r.days, r.readings, float(r["sum"])) for r in ranges.range_days(asked, rollup, ["meter_id"]).collect()}
+    assert days == {1: (2, 2, 2.0), 2: (3, 3, 3.0), 3: (3, 3, 3.0), 4: (0, 0, 0.0), 5: (0, 0, 0.0), 6: (0, 0, 0.0)}
+    hours = ranges.range_hours(asked, rollup, ["meter_id"]).where("readings > 0")
+    assert {(r.request_id, r.hour, r.readings) for r in hours.collect()} == {(1, 7, 2), (2, 7, 3), (3, 7, 3)}
+    assert {(r.request_id, r.n) for r in ranges.range_dates(asked, rollup, ["meter_id"]).groupBy("request_id").agg(F.count("*").alias("n")).collect()} == {(1, 2), (2, 3), (3, 3)}
+    bounded = ranges._bounded(asked)
+    assert ranges.running_days(rollup, ranges._asked(bounded, ["meter_id"]), ["meter_id"]).count() < 20
+
+
+def test_results_do_not_depend_on_session_settings(spark):
+    zone, ansi = spark.conf.get("spark.sql.session.timeZone"), spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        # 02:30 on this date does not exist in that zone.
+        row = raw(spark, [(1, 1, "2024-03-08", "01:00-02:00", "1", "2024-03-10 02:30:45")])
+        late = quality.late_readings(rd.load_readings(row)).first()
+        assert late.lag_seconds == 174_645
+        stamped = row.select(minute_stamp(F.col("received_at")).alias("stamp"), shortest(F.lit(0)).alias("zero"), shortest(F.lit(-12.5)).alias("some")).first()
+        assert tuple(stamped) == ("10/03/2024 02:30", "0", "-12.5")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+
+
+def test_a_rerun_replaces_a_report_and_no_other(spark, tmp_path):
+    report = lambda *rows: {"summary": spark.createDataFrame(rows, "report_id bigint, kwh double")}
+    sinks.write_report_datasets(report((1, 1.0), (2, 2.0)), str(tmp_path))
+    path = sinks.write_report_datasets(report((1, 5.0)), str(tmp_path))["summary"]
+    assert {(r.report_id, r.kwh) for r in spark.read.parquet(path).collect()} == {(1, 5.0), (2, 2.0)}
+
+
+def test_many_reports_are_written_by_several_tasks(spark, tmp_path):
+    reports = 3 * sinks.REPORTS_PER_TASK
+    path = sinks.write_report_datasets({"summary": spark.range(reports).withColumnRenamed("id", "report_id").withColumn("kwh", F.lit(1.0))}, str(tmp_path), reports)["summary"]
+    files = list(tmp_path.rglob("*.parquet"))
+    assert len(files) == spark.read.parquet(path).count() == reports
+    assert len({file.name.split("-")[1] for file in files}) > 1
+
+
+def test_a_missing_path_reads_as_no_readings(spark, tmp_path):
+    assert read_raw_readings(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_reliability_gaps_and_site_profile(spark):
+    rows = [
+        (1, 1, "2030-01-30", "00:00-01:00", "1", "2030-01-30 01:00:00"),
+        (1, 1, "2030-01-30", "00:00-01:00", "1", "2030-01-30 01:00:00"),
+        (2, 1, "2030-01-30", "00:00-01:00", "3", "2030-02-02 01:00:00"),
+        (3, 1, "2030-03-01", "05:00-06:00", "", "2030-03-01 06:00:00"),
+        (4, 1, "never", "05:00-06:00", "1", "2030-04-01 06:00:00"),
+        (5, 2, "2030-01-05", "00:00-01:00", "5", "2030-01-05 06:00:00"),
+        (6, None, "2030-01-05", "00:00-01:00", "5", "2030-01-05 06:00:00"),
+    ]
+    table = raw(spark, rows)
+    loaded = rd.load_readings(table)
+    found = {(r.meter_id, r.month.month): tuple(r)[2:] for r in quality.meter_reliability_by_month(loaded, rd.rejected_readings(table)).collect()}
+    assert found == {
+        (1, 1): (48, 1, 1 / 48, 0.5, 0.0),
+        (1, 2): (672, 0, 0.0, None, None),
+        (1, 3): (24, 1, 1 / 24, 0.0, 0.0),
+        (1, 4): (0, 0, None, None, 1.0),
+        (2, 1): (24, 1, 1 / 24, 0.0, 0.0),
+    }
+    gaps = quality.reading_gaps(rd.checked_rows(table)).collect()
+    assert [tuple(r) for r in gaps] == [(1, dt.datetime(2030, 1, 30, 1), dt.datetime(2030, 3, 1, 5), 30 * 24 + 4)]
+    meters = spark.createDataFrame([(1, 7), (2, 7)], "meter_id bigint, site_id bigint")
+    profile = fleet.site_hourly_profile(consumption.hourly_rollup(loaded, ["meter_id"]), meters)
+    assert {tuple(r) for r in profile.collect()} == {(7, 0, "00:00", 3.0), (7, 5, "05:00", None)}
+
+
+def test_comparison_by_day_ignores_far_dates(spark):
+    rollup = consumption.hourly_rollup(rd.load_readings(raw(spark, [message(1), message(3), message(5, "0204-01-05")])), ["meter_id"])
+    halves = spark.createDataFrame([(1, 1, "0204-01-05", "1117-01-01", "a"), (1, 2, "1117-01-02", "2030-03-03", "b")], "meter_id bigint, period int, s string, e string, label string")
+    halves = halves.select("meter_id", "period", F.col("s").cast("date").alias("start_date"), F.col("e").cast("date").alias("end_date"), "label")
+    assert [(r.day_index, r.p1_kwh, r.p2_kwh) for r in comparison.compare_by_day(rollup, halves, ["meter_id"]).orderBy("day_index").collect()] == [(1, 1.0, 1.0), (2, 0.0, 1.0)]
+
+
+def test_exported_records_keep_null_fields(spark, tmp_path):
+    table = spark.createDataFrame([(1, None, dt.date(2030, 3, 1), 0.5), (2, "x", None, None)], "id bigint, name string, day date, kwh double")
+    sinks.export_json(table, str(tmp_path / "out"))
+    lines = [line for file in (tmp_path / "out").glob("*.json") for line in file.read_text().splitlines()]
+    assert sorted(lines) == ['{"id":1,"name":null,"day":"2030-03-01","kwh":0.5}', '{"id":2,"name":"x","day":null,"kwh":null}']
+    assert sorted(map(tuple, sinks.read_json_export(spark, str(tmp_path / "out"), table).collect())) == sorted(map(tuple, table.collect()))
