@@ -63,6 +63,17 @@ def test_only_batches_of_the_same_days_are_read(spark, tmp_path, monkeypatch, jo
         assert {r.readings for r in found.collect()} == {1}
 
 
+def test_each_text_is_parsed_once(spark):
+    plan = rd.load_readings(raw(spark, [message(1)]))._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert plan.count("regexp_extract(") == 1 and plan.count("rlike") == 2
+
+
+def test_slots_start_at_an_hour_of_the_day(spark):
+    slots = {"0:00": 0, "00:30-01:30": 0, "9:00-10:00": 9, "09:00": 9, "19:59": 19, "23:00-24:00": 23, "24:00-25:00": None, "30:00": None, "123:00": None, "7:0": None, ":00": None, "--": None}
+    rows = raw(spark, [(i, 1, "2030-03-01", slot, "1", "2030-03-01 09:00:00") for i, slot in enumerate(slots)])
+    assert {r.hour_slot: r.hour for r in rd.parse_raw(rows).collect()} == slots
+
+
 def test_readings_of_a_meter_and_week_stay_together(spark):
     rows = raw(spark, [message(i) for i in range(1, 29)] * 2).repartition(5)
     weekly = rd.weekly_readings(rows)
