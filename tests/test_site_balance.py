@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import defaultdict
 from decimal import Decimal
 
 import pytest
 
 from wattlens.operators.balance import site_balance
+from wattlens.operators.quality import suspect_readings
 from wattlens.plans import jobs
 
 HOUR = dt.timedelta(hours=1)
@@ -59,6 +61,28 @@ def test_balance_of_invented_sites(spark):
         assert got[key] == pytest.approx(row), key
 
 
+def test_values_are_shuffled_once_to_their_site_and_hour(spark):
+    hourly = spark.createDataFrame([], "meter_id bigint, reading_ts timestamp_ntz, kwh decimal(18,6)")
+    registry = spark.createDataFrame([], "meter_id bigint, site_id bigint, kind string")
+    spark.conf.set("spark.sql.optimizer.excludedRules", "org.apache.spark.sql.catalyst.optimizer.ConvertToLocalRelation,org.apache.spark.sql.catalyst.optimizer.PropagateEmptyRelation")
+    try:
+        plan = site_balance(hourly, registry)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.optimizer.excludedRules")
+    # One shuffle of values, and one of the moments at which meters start or end.
+    assert len(re.findall(r"Exchange hashpartitioning\(site_id#\d+L?, (?:reading_)?ts#", plan)) == 2
+
+
+def test_spikes_are_told_exactly(spark):
+    # Readings invented for the test, in millionths: meter 1 has a median of 1.5, and three times that is 4.5.
+    # No reading can be 20 or even 3 times those of meter 2.
+    values = [(1, n) for n in (1, 1, 1, 2, 4, 5)] + [(2, 999_999_999_999_000_000)] * 2
+    rows = [(i, meter, dt.date(2030, 1, 1), 7, Decimal(n).scaleb(-6)) for i, (meter, n) in enumerate(values)]
+    readings = spark.createDataFrame(rows, "msg_id bigint, meter_id bigint, reading_date date, hour int, kwh decimal(18,6)")
+    assert [r.msg_id for r in suspect_readings(readings, 3).collect()] == [5]
+    assert suspect_readings(readings).count() == 0
+
+
 def test_balance_of_odd_tables(spark, odd):
     suspect = {r["msg_id"] for r in jobs.suspect_readings(spark, odd).collect()}
     values = defaultdict(Decimal)
