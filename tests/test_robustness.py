@@ -78,8 +78,8 @@ def test_readings_of_a_meter_and_week_stay_together(spark):
     rows = raw(spark, [message(i) for i in range(1, 29)] * 2).repartition(5)
     weekly = rd.weekly_readings(rows)
     assert sorted(weekly.collect()) == sorted(rd.distinct_readings(rows).collect())
-    tasks = weekly.groupBy(F.trunc("reading_date", "week").alias("week")).agg(F.count_distinct(F.spark_partition_id()).alias("tasks"))
-    assert {r.tasks for r in tasks.collect()} == {1}
+    places = {(r.week, r.task) for r in weekly.select(F.trunc("reading_date", "week").alias("week"), F.spark_partition_id().alias("task")).collect()}
+    assert len(places) == len({week for week, _ in places}) == 5
 
 
 def test_batches_count_in_any_order(spark, tmp_path):
